@@ -1,0 +1,19 @@
+"""Helpers shared by the query entry points."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Derived floating-point results (means, spreads, z-scores) are reported to this
+# many decimals: summation order differs between engines and runs in the last
+# bits, and six decimals are far below any business meaning of these values.
+REPORT_DECIMALS = 6
+
+
+def round_columns(df: DataFrame, columns, decimals: int = REPORT_DECIMALS) -> DataFrame:
+    """``df`` with each of ``columns`` rounded half away from zero, order kept."""
+    wanted = set(columns)
+    return df.select(
+        *[(F.round(F.col(c), decimals).alias(c) if c in wanted else F.col(c)) for c in df.columns]
+    )
