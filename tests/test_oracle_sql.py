@@ -1,0 +1,64 @@
+"""Each report equals its plain-SQL statement, run in DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.conftest import assert_matches_sql, table_root
+from tidyledger.plans import amounts, cleaning, duplicates, landing, monitoring
+
+CASES = [
+    (amounts.exact_quartiles, amounts.EXACT_QUARTILES_SQL),
+    (amounts.iqr_fences, amounts.IQR_FENCES_SQL),
+    (amounts.amount_mean, amounts.AMOUNT_MEAN_SQL),
+    (amounts.amount_stddev, amounts.AMOUNT_STDDEV_SQL),
+    (amounts.distribution_profile, amounts.DISTRIBUTION_PROFILE_SQL),
+    (amounts.outlier_filter_as_coded, amounts.OUTLIER_FILTER_AS_CODED_SQL),
+    (amounts.outlier_filter_drop, amounts.OUTLIER_FILTER_DROP_SQL),
+    (amounts.quantile_category, amounts.QUANTILE_CATEGORY_SQL),
+    (amounts.zscore_normalize, amounts.ZSCORE_NORMALIZE_SQL),
+    (amounts.enrich_join, amounts.ENRICH_JOIN_SQL),
+    (amounts.enrich_broadcast_join, amounts.ENRICH_JOIN_SQL),
+    (amounts.unmatched_transactions, amounts.UNMATCHED_TRANSACTIONS_SQL),
+    (amounts.repeated_users, amounts.REPEATED_USERS_SQL),
+    (amounts.table_profile, amounts.TABLE_PROFILE_SQL),
+    (amounts.range_partition, amounts.RANGE_PARTITION_SQL),
+    (duplicates.duplicate_rank, duplicates.DUPLICATE_RANK_SQL),
+    (duplicates.deduplicate, duplicates.DEDUPLICATE_SQL),
+    (duplicates.removed_duplicate_count, duplicates.REMOVED_DUPLICATE_COUNT_SQL),
+    (duplicates.audit_message, duplicates.AUDIT_MESSAGE_SQL),
+    (duplicates.marked_duplicates, duplicates.MARKED_DUPLICATES_SQL),
+    (duplicates.marked_duplicates_prefix, duplicates.MARKED_DUPLICATES_PREFIX_SQL),
+    (duplicates.unmarked_records, duplicates.UNMARKED_RECORDS_SQL),
+    (duplicates.duplicate_origin_match, duplicates.DUPLICATE_ORIGIN_MATCH_SQL),
+    (duplicates.duplicate_groups, duplicates.DUPLICATE_GROUPS_SQL),
+    (duplicates.dedup_reconciliation, duplicates.DEDUP_RECONCILIATION_SQL),
+    (duplicates.dedup_survivor_anomalies, duplicates.DEDUP_SURVIVOR_ANOMALIES_SQL),
+    (duplicates.user_removal_counts, duplicates.USER_REMOVAL_COUNTS_SQL),
+    (duplicates.hourly_removals_by_txn_time, duplicates.HOURLY_REMOVALS_BY_TXN_TIME_SQL),
+    (duplicates.batch_dedup_audit, duplicates.BATCH_DEDUP_AUDIT_SQL),
+    (monitoring.audit_metric_extract, monitoring.AUDIT_METRIC_EXTRACT_SQL),
+    (monitoring.hourly_removals, monitoring.HOURLY_REMOVALS_SQL),
+    (monitoring.removal_alarm, monitoring.REMOVAL_ALARM_SQL),
+    (monitoring.alarm_state_changes, monitoring.ALARM_STATE_CHANGES_SQL),
+    (landing.load_transactions_csv, landing.LOAD_TRANSACTIONS_CSV_SQL),
+    (landing.load_users_csv, landing.LOAD_USERS_CSV_SQL),
+    (landing.landing_quarantine, landing.LANDING_QUARANTINE_SQL),
+    (cleaning.clean_transactions, cleaning.CLEAN_TRANSACTIONS_SQL),
+    (cleaning.preprocess_basic, cleaning.PREPROCESS_SQL),
+    (cleaning.preprocess_cached, cleaning.PREPROCESS_SQL),
+    (cleaning.preprocess_broadcast, cleaning.PREPROCESS_SQL),
+    (cleaning.preprocess_partitioned, cleaning.PREPROCESS_SQL),
+    (cleaning.preprocess_combined, cleaning.PREPROCESS_SQL),
+    (cleaning.category_counts, cleaning.CATEGORY_COUNTS_SQL),
+    (cleaning.stage_row_counts, cleaning.STAGE_ROW_COUNTS_SQL),
+    (cleaning.normalization_check, cleaning.NORMALIZATION_CHECK_SQL),
+    (cleaning.clean_csv_export, cleaning.CLEAN_TRANSACTIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_report_matches_sql(spark, query, sql, table_set):
+    root = table_root(table_set)
+    assert_matches_sql(query(spark, root), root, sql, tol=1e-9)

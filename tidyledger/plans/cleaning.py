@@ -25,6 +25,7 @@ from tidyledger.operators.dedup import deduplicate, deduplicate_single, removal_
 from tidyledger.operators.layout import chronological_sort, table_profile
 from tidyledger.operators.monitoring import REMOVAL_GROUP, REMOVAL_STREAM
 from tidyledger.operators.statistics import normalization_check as z_check
+from tidyledger.plans.amounts import AS_CODED_FILTER_CTE
 from tidyledger.plans.common import round_columns
 from tidyledger.plans.preprocess import PreprocessResult, preprocess_variant
 from tidyledger.schemas import CLEAN_SCHEMA, TXN_SCHEMA, USERS_SCHEMA
@@ -35,6 +36,55 @@ from tidyledger.sources.tables import read_txn, read_users, table_path
 
 log = logging.getLogger(__name__)
 
+# Preprocessed rows: as-coded filter, category, z-score (6 decimals) and the user join.
+PREPROCESS_CTE = (
+    AS_CODED_FILTER_CTE
+    + """,
+moments AS (SELECT avg(amount) AS m, stddev_samp(amount) AS sd FROM kept),
+pre AS (
+  SELECT k.user_id, k.transaction_id, k.amount, k.ts, k.merchant, k.channel, k.currency, k.memo,
+         k.ingested_at, k.batch_id,
+         CASE WHEN k.amount <= q1 THEN 'Low' WHEN k.amount <= q2 THEN 'Medium' ELSE 'High' END AS category,
+         CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE round((k.amount - m) / sd, 6) + 0.0 END AS amount_normalized,
+         u.credit_score, u.age
+  FROM kept k CROSS JOIN quart CROSS JOIN moments JOIN txn_users u ON k.user_id = u.user_id
+),
+ranked_pre AS (
+  SELECT *, rank() OVER (PARTITION BY user_id, amount, ts ORDER BY transaction_id DESC NULLS LAST) AS rk FROM pre
+)"""
+)
+
+PREPROCESS_SQL = "WITH " + PREPROCESS_CTE + "\nSELECT * FROM pre"
+
+CLEAN_TRANSACTIONS_SQL = "WITH " + PREPROCESS_CTE + "\nSELECT * EXCLUDE (rk) FROM ranked_pre WHERE rk = 1"
+
+CHRONOLOGICAL_SORT_SQL = CLEAN_TRANSACTIONS_SQL + "\nORDER BY ts ASC NULLS FIRST, transaction_id ASC NULLS FIRST"
+
+CATEGORY_COUNTS_SQL = (
+    "WITH " + PREPROCESS_CTE + "\nSELECT category, count(*) AS n_rows FROM ranked_pre WHERE rk = 1 GROUP BY category"
+)
+
+STAGE_ROW_COUNTS_SQL = (
+    "WITH "
+    + PREPROCESS_CTE
+    + """
+SELECT (SELECT count(*) FROM txn) AS rows_in, (SELECT count(*) FROM kept) AS rows_filtered,
+       (SELECT count(*) FROM pre) AS rows_joined, (SELECT count(*) FROM ranked_pre WHERE rk = 1) AS rows_clean,
+       (SELECT count(*) FROM ranked_pre WHERE rk > 1) AS rows_removed"""
+)
+
+NORMALIZATION_CHECK_SQL = (
+    "WITH "
+    + AS_CODED_FILTER_CTE
+    + """,
+moments AS (SELECT avg(amount) AS m, stddev_samp(amount) AS sd FROM kept),
+z AS (
+  SELECT CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE (k.amount - m) / sd END AS z
+  FROM kept k CROSS JOIN moments JOIN txn_users u ON k.user_id = u.user_id
+)
+SELECT round(avg(z), 2) + 0.0 AS z_mean, round(stddev_samp(z), 2) + 0.0 AS z_stddev FROM z"""
+)
+
 
 @dataclass
 class CleaningReport:
