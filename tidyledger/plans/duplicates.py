@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tidyledger.functions.audit import audit_message as message_of
 from tidyledger.operators import dedup, validation
+from tidyledger.session import new_work_path
+from tidyledger.sources.dedup_store import merge_batches
 from tidyledger.sources.tables import read_txn
 
 # Rank of each row within its business key, greatest id first (NULL ids last).
@@ -205,3 +207,10 @@ def hourly_removals_by_txn_time(spark: SparkSession, root: str) -> DataFrame:
 def batch_dedup_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per load batch cleaned alone: rows, removed rows and the audit message."""
     return validation.batch_dedup_audit(read_txn(spark, root))
+
+
+def dedup_merge_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every load batch into a fresh deduplicated store, a week of hourly batches
+    per commit, and return the stored rows (equal to deduplicating all transactions)."""
+    store_root = f"{new_work_path(spark, 'dedup_merge_batches')}/store"
+    return merge_batches(spark, read_txn(spark, root), store_root).read()

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyledger.operators import monitoring as mon
+from tidyledger.operators.dedup import removal_counts
+from tidyledger.sources.audit_log import append_audit_event
 from tidyledger.sources.tables import read_audit_events
 
 # Events of the removal group whose message is a JSON object with an integer removedDupes.
@@ -55,6 +57,26 @@ SELECT window_start, CAST(removed AS BIGINT) AS removed, state, previous_state F
 )
 
 
+# The audit table holds every event unchanged.
+AUDIT_EVENTS_SQL = "SELECT log_group, log_stream, event_time, message, received_at FROM audit_events"
+
+
+def log_removal_count(
+    spark: SparkSession,
+    txn: DataFrame,
+    audit_path: str,
+    group: str = mon.REMOVAL_GROUP,
+    stream: str = mon.REMOVAL_STREAM,
+) -> DataFrame:
+    """Count the rows the as-coded deduplication removes from ``txn`` and append one
+    event with that count to the audit table at ``audit_path``, also when it is 0.
+
+    Returns the appended event (``log_group``, ``log_stream``, ``event_time``, ``message``).
+    """
+    removed = int(removal_counts(txn).first()["rows_removed"])
+    return append_audit_event(spark, audit_path, removed, group, stream)
+
+
 def audit_metric_extract(spark: SparkSession, root: str) -> DataFrame:
     """Per removal event: its time and the integer removal count from its message."""
     return mon.removal_metric(read_audit_events(spark, root))
