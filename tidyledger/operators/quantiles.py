@@ -9,13 +9,17 @@ the exact value is found by distributed selection:
 
 1. One aggregate returns ``n`` and, per quantile, an approximate bracket from
    ``percentile_approx`` at ``p +- 2/accuracy``.  The sketch is merged map-side.
-2. One aggregate counts, per quantile, the values below the bracket and inside it.
-   A bracket that misses its rank (the sketch guarantee failed) is widened to the
-   whole range; a bracket holding more than ``max_candidates`` values is narrowed
-   again with ``percentile_approx`` restricted to it, and step 2 repeats.
+2. One aggregate counts, per quantile, the values below the bracket and inside it,
+   and estimates the number of distinct values inside it.  A bracket that misses
+   its rank (the sketch guarantee failed) is widened to the whole range; a bracket
+   holding more than ``max_candidates`` distinct values is narrowed again with
+   ``percentile_approx`` restricted to it, and step 2 repeats.  A value repeated
+   millions of times is one candidate, so heavy ties never force narrowing.
 3. The distinct values inside the brackets are grouped and counted by Spark and
    only those (at most ``max_candidates`` per quantile) reach the driver, which
    walks the running count from the count below the bracket up to the rank.
+   If the brackets cannot be narrowed that far, an error is raised rather than
+   gathering an unbounded set on the driver.
 
 Each pass reads only the one column, with the bracket bounds pushed to the scan.
 """
@@ -65,7 +69,7 @@ def exact_quantiles(
     *,
     accuracy: int = DEFAULT_ACCURACY,
     max_candidates: int = DEFAULT_MAX_CANDIDATES,
-    max_rounds: int = 8,
+    max_rounds: int = 16,
 ) -> Quantiles:
     """Exact discrete quantiles of ``column``; see the module docstring."""
     probabilities = tuple(float(p) for p in probabilities)
@@ -100,26 +104,33 @@ def exact_quantiles(
         return cond
 
     below = [0] * len(probabilities)
-    for _ in range(max_rounds):
+    for rounds_left in range(max_rounds, -1, -1):
         aggs = []
         for i, (lo, hi) in enumerate(brackets):
             below_expr = F.count_if(x < F.lit(lo)) if lo is not None else F.lit(0).cast("bigint")
             aggs.append(below_expr.alias(f"b{i}"))
             aggs.append(F.count_if(inside(lo, hi)).alias(f"i{i}"))
+            aggs.append(F.approx_count_distinct(F.when(inside(lo, hi), x), 0.02).alias(f"d{i}"))
         counts = values.agg(*aggs).first() if any(b != (None, None) for b in brackets) else None
         narrow = []
         for i, (lo, hi) in enumerate(brackets):
             if lo is None and hi is None:
-                below[i], count_in = 0, n
+                below[i], count_in, distinct_in = 0, n, n
             else:
                 below[i], count_in = int(counts[f"b{i}"]), int(counts[f"i{i}"])
+                distinct_in = int(counts[f"d{i}"])
                 if not (below[i] < ranks[i] <= below[i] + count_in):
                     brackets[i] = (None, None)
-                    below[i], count_in = 0, n
-            if count_in > max_candidates:
+                    below[i], count_in, distinct_in = 0, n, n
+            if distinct_in > max_candidates:
                 narrow.append((i, count_in))
         if not narrow:
             break
+        if rounds_left == 0:
+            raise RuntimeError(
+                f"exact quantiles: brackets still hold more than {max_candidates} distinct values "
+                f"after {max_rounds} rounds; raise max_candidates or accuracy"
+            )
         # Narrow the oversized brackets with a sketch over the rows inside them.
         aggs = []
         for i, count_in in narrow:
