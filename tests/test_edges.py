@@ -234,3 +234,25 @@ def test_empty_input_keeps_schema(spark):
     assert pre.frame.columns[-4:] == ["category", "amount_normalized", "credit_score", "age"]
     assert dedup.removal_counts(txn).first().asDict() == {"rows_kept": 0, "rows_removed": 0}
     assert txn.select(F.lit(1)).count() == 0
+
+
+@pytest.mark.parametrize("intended", [False, True])
+def test_clean_rows_and_counts_with_a_repeated_user(spark, intended):
+    from tidyledger.plans.cleaning import clean_frame, stage_counts
+
+    txn = txn_rows(spark, HAND_TXN)
+    users = spark.createDataFrame(HAND_USERS + [("U2", 560, 46), ("U2", 550, 45)], USERS_SCHEMA)
+    pre = preprocess(txn, users, outliers="drop" if intended else "as_coded")
+    clean = clean_frame(pre, intended)
+    counts = stage_counts(pre, intended).first()
+    joined = pre.frame.count()
+    assert counts["rows_joined"] == joined
+    assert counts["rows_clean"] == clean.count()
+    assert counts["rows_removed"] == joined - clean.count()
+    if intended:
+        keys = clean.groupBy("user_id", "amount", "ts").count()
+        assert keys.where("count > 1").count() == 0
+        assert keys.count() == dedup.deduplicate_single(pre.frame).count()
+    else:
+        # Deduplicating before the join gives the rows of deduplicating after it.
+        assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, dedup.deduplicate(pre.frame).collect()))

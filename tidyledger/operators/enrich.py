@@ -110,3 +110,15 @@ def repeated_users(users: DataFrame, *, key: str = USER_KEY, attributes=USER_ATT
         .where(F.col("n_rows") > 1)
         .select(key, F.col("n_rows").cast("bigint"), F.col("n_versions").cast("bigint"))
     )
+
+
+def user_multiplicity(users: DataFrame, *, key: str = USER_KEY) -> DataFrame:
+    """Rows per user id (``m``): how many output rows the join makes of one transaction."""
+    return users.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("m"))
+
+
+def one_row_per_user(users: DataFrame, *, key: str = USER_KEY, attributes=USER_ATTRIBUTES) -> DataFrame:
+    """One row per user id, the greatest attribute combination where a user is listed
+    with several; joining to it gives each transaction exactly one user row."""
+    best = F.max(F.struct(*[F.col(a) for a in attributes])).alias("_a")
+    return users.groupBy(key).agg(best).select(key, *[F.col(f"_a.{a}").alias(a) for a in attributes])

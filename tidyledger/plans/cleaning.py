@@ -21,7 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyledger.operators.dedup import deduplicate, deduplicate_single, removal_counts
+from tidyledger.operators.dedup import deduplicate, deduplicate_single, key_survivor_stats
+from tidyledger.operators.enrich import enrich_with_users, one_row_per_user, user_multiplicity
 from tidyledger.operators.layout import chronological_sort, table_profile
 from tidyledger.operators.monitoring import REMOVAL_GROUP, REMOVAL_STREAM
 from tidyledger.operators.statistics import normalization_check as z_check
@@ -100,8 +101,52 @@ class CleaningReport:
 
 
 def clean_frame(pre: PreprocessResult, intended: bool = False) -> DataFrame:
-    """The deduplicated rows of a preprocessing result."""
-    return deduplicate_single(pre.frame) if intended else deduplicate(pre.frame)
+    """The deduplicated rows of a preprocessing result, joined to their users.
+
+    Deduplication runs before the user join.  All rows of a business key share
+    one user id, so the join keeps or drops a key's rows together and repeats
+    each of them once per matching user row: deduplicating first gives the same
+    rows as deduplicating the joined rows.  It lets the deduplication shuffle on
+    the whole business key straight from the scan, instead of inheriting the
+    join's partitioning by user, where one busy user would be one task.
+
+    With ``intended``, one row per key is kept, and each user id is joined to a
+    single user row, so a key still yields exactly one output row when a user is
+    listed twice.
+    """
+    if intended:
+        kept = deduplicate_single(pre.featured)
+        return enrich_with_users(kept, one_row_per_user(pre.users), strategy=pre.join_strategy)
+    return enrich_with_users(deduplicate(pre.featured), pre.users, strategy=pre.join_strategy)
+
+
+def stage_counts(pre: PreprocessResult, intended: bool = False) -> DataFrame:
+    """One row: ``rows_filtered``, ``rows_joined``, ``rows_clean`` and ``rows_removed``
+    (joined minus clean, the number the audit event logs).
+
+    Computed from per-key survivor counts rolled up per user and multiplied by
+    each user's number of rows, so neither the join nor the deduplication is run
+    again; the per-user roll-up is combined map-side, so a busy user is one row
+    before any shuffle.
+    """
+    stats = key_survivor_stats(pre.featured)
+    per_user = stats.groupBy("user_id").agg(
+        F.sum("n_rows").alias("rows"),
+        F.sum("n_kept").alias("kept"),
+        F.count(F.lit(1)).alias("keys"),
+    )
+    joined = per_user.join(user_multiplicity(pre.users), "user_id", "left")
+    m = F.coalesce(F.col("m"), F.lit(0))
+    clean = F.when(m > 0, F.col("keys")).otherwise(0) if intended else F.col("kept") * m
+    totals = joined.agg(
+        F.sum("rows").alias("rows_filtered"),
+        F.sum(F.col("rows") * m).alias("rows_joined"),
+        F.sum(clean).alias("rows_clean"),
+    )
+    return totals.select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows_filtered", "rows_joined", "rows_clean")],
+        F.coalesce(F.col("rows_joined") - F.col("rows_clean"), F.lit(0)).cast("bigint").alias("rows_removed"),
+    )
 
 
 def run_cleaning_job(
@@ -125,21 +170,23 @@ def run_cleaning_job(
 
     outliers = "drop" if intended else "as_coded"
     with preprocess_variant(txn, users, variant, outliers=outliers) as pre:
-        clean = clean_frame(pre, intended)
-        clean.write.mode("overwrite").parquet(output_path)
-        if intended:
-            joined_n = pre.frame.count()
-            clean_n = spark.read.parquet(output_path).count()
-        else:
-            counts = removal_counts(pre.frame).first()
-            clean_n, removed_n = int(counts["rows_kept"]), int(counts["rows_removed"])
-            joined_n = clean_n + removed_n
-        rows_in = next(r["row_count"] for r in profile if r["table_name"] == "txn")
-        filtered_n = pre.moments.n
-    removed = joined_n - clean_n
+        clean_frame(pre, intended).write.mode("overwrite").parquet(output_path)
+        counts = stage_counts(pre, intended).first()
+    rows_in = next(r["row_count"] for r in profile if r["table_name"] == "txn")
+    removed = int(counts["rows_removed"])
     event = append_audit_event(spark, audit_path, removed, log_group, log_stream).first().asDict()
-    log.info("removed %d duplicate rows; %d clean rows written to %s", removed, clean_n, output_path)
-    return CleaningReport(profile, rows_in, filtered_n, joined_n, clean_n, removed, output_path, audit_path, event)
+    log.info("removed %d duplicate rows; %d clean rows written to %s", removed, counts["rows_clean"], output_path)
+    return CleaningReport(
+        profile,
+        rows_in,
+        int(counts["rows_filtered"]),
+        int(counts["rows_joined"]),
+        int(counts["rows_clean"]),
+        removed,
+        output_path,
+        audit_path,
+        event,
+    )
 
 
 def _clean_job_query(spark: SparkSession, root: str, intended: bool) -> DataFrame:
@@ -185,14 +232,8 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts after each stage: input, outlier filter, user join, deduplication."""
     txn = read_txn(spark, root)
     pre = preprocess_variant(txn, read_users(spark, root), "basic")
-    counts = removal_counts(pre.frame)
-    return counts.select(
-        F.lit(txn.count()).cast("bigint").alias("rows_in"),
-        F.lit(pre.moments.n).cast("bigint").alias("rows_filtered"),
-        (F.col("rows_kept") + F.col("rows_removed")).alias("rows_joined"),
-        F.col("rows_kept").alias("rows_clean"),
-        F.col("rows_removed").alias("rows_removed"),
-    )
+    rows_in = txn.count()  # answered from the Parquet footers
+    return stage_counts(pre).select(F.lit(rows_in).cast("bigint").alias("rows_in"), "*")
 
 
 def normalization_check(spark: SparkSession, root: str) -> DataFrame:

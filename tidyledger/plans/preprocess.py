@@ -41,11 +41,14 @@ VARIANTS = {
 
 @dataclass
 class PreprocessResult:
-    frame: DataFrame
+    frame: DataFrame  # featured rows joined to their users
     quartiles: Quantiles
     fences: Fences
     moments: Moments
-    filtered: DataFrame
+    filtered: DataFrame  # rows passing the outlier filter
+    featured: DataFrame  # filtered rows with category and z-score, before the user join
+    users: DataFrame
+    join_strategy: str = "auto"
     held: list = field(default_factory=list)
 
     def release(self) -> None:
@@ -91,10 +94,10 @@ def preprocess(
         filtered = filtered.persist(StorageLevel.MEMORY_AND_DISK)
         held.append(filtered)
     stats = moments(filtered, amount_col)
-    out = quantile_category(filtered, quartiles[0], quartiles[1], amount_col)
-    out = zscore_normalize(out, stats.mean, stats.stddev, amount_col)
-    out = enrich_with_users(out, users, strategy=join_strategy)
-    return PreprocessResult(out, quartiles, fences, stats, filtered, held)
+    featured = quantile_category(filtered, quartiles[0], quartiles[1], amount_col)
+    featured = zscore_normalize(featured, stats.mean, stats.stddev, amount_col)
+    out = enrich_with_users(featured, users, strategy=join_strategy)
+    return PreprocessResult(out, quartiles, fences, stats, filtered, featured, users, join_strategy, held)
 
 
 def preprocess_variant(txn: DataFrame, users: DataFrame, variant: str, **options) -> PreprocessResult:
