@@ -18,7 +18,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidyledger.operators.dedup import deduplicate, deduplicate_single, key_survivor_stats
@@ -26,7 +26,7 @@ from tidyledger.operators.enrich import enrich_with_users, one_row_per_user, use
 from tidyledger.operators.layout import chronological_sort, table_profile
 from tidyledger.operators.monitoring import REMOVAL_GROUP, REMOVAL_STREAM
 from tidyledger.operators.statistics import normalization_check as z_check
-from tidyledger.plans.amounts import AS_CODED_FILTER_CTE
+from tidyledger.plans.amounts import AS_CODED_FILTER_CTE, QUARTILES_CTE
 from tidyledger.plans.common import round_columns
 from tidyledger.plans.preprocess import PreprocessResult, preprocess_variant
 from tidyledger.schemas import CLEAN_SCHEMA, TXN_SCHEMA, USERS_SCHEMA
@@ -87,6 +87,33 @@ SELECT round(avg(z), 2) + 0.0 AS z_mean, round(stddev_samp(z), 2) + 0.0 AS z_std
 )
 
 
+# The intended job's choice per business key: the id kept (unmarked ids first, then
+# the greatest) with the key's category and z-score.  The other columns of tied rows
+# may come from any of them, so they are left out.
+CLEAN_TRANSACTIONS_INTENDED_KEYS_SQL = (
+    "WITH "
+    + QUARTILES_CTE
+    + """,
+kept AS (
+  SELECT txn.* FROM txn, quart
+  WHERE amount IS NOT NULL AND NOT isnan(amount)
+    AND amount >= q1 - 1.5 * (q3 - q1) AND amount <= q3 + 1.5 * (q3 - q1)
+),
+moments AS (SELECT avg(amount) AS m, stddev_samp(amount) AS sd FROM kept),
+pre AS (
+  SELECT k.user_id, k.amount, k.ts, k.transaction_id,
+         CASE WHEN k.amount <= q1 THEN 'Low' WHEN k.amount <= q2 THEN 'Medium' ELSE 'High' END AS category,
+         CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE round((k.amount - m) / sd, 6) + 0.0 END AS amount_normalized
+  FROM kept k CROSS JOIN quart CROSS JOIN moments JOIN txn_users u ON k.user_id = u.user_id
+)
+SELECT user_id, amount, ts,
+       coalesce(max(transaction_id) FILTER (WHERE NOT starts_with(transaction_id, 'DUP_')), max(transaction_id))
+         AS transaction_id,
+       any_value(category) AS category, any_value(amount_normalized) AS amount_normalized
+FROM pre GROUP BY user_id, amount, ts"""
+)
+
+
 @dataclass
 class CleaningReport:
     profile: list
@@ -149,6 +176,15 @@ def stage_counts(pre: PreprocessResult, intended: bool = False) -> DataFrame:
     )
 
 
+def joined_row_count(pre: PreprocessResult) -> int:
+    """Rows the user join produces from the filtered rows: per user, its filtered rows
+    times its number of user rows.  Reads only the user id column of both tables."""
+    per_user = pre.featured.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+    joined = per_user.join(user_multiplicity(pre.users), "user_id")
+    total = joined.agg(F.sum(F.col("rows") * F.col("m"))).first()[0]
+    return int(total or 0)
+
+
 def run_cleaning_job(
     spark: SparkSession,
     txn_path: str,
@@ -170,22 +206,19 @@ def run_cleaning_job(
 
     outliers = "drop" if intended else "as_coded"
     with preprocess_variant(txn, users, variant, outliers=outliers) as pre:
-        clean_frame(pre, intended).write.mode("overwrite").parquet(output_path)
-        counts = stage_counts(pre, intended).first()
+        # The clean rows are counted while they are written, not by another pass.
+        written = Observation("clean_rows")
+        clean = clean_frame(pre, intended).observe(written, F.count(F.lit(1)).alias("rows"))
+        clean.write.mode("overwrite").parquet(output_path)
+        rows_joined = joined_row_count(pre)
+        rows_filtered = pre.moments.n
+    rows_clean = int(written.get["rows"])
     rows_in = next(r["row_count"] for r in profile if r["table_name"] == "txn")
-    removed = int(counts["rows_removed"])
+    removed = rows_joined - rows_clean
     event = append_audit_event(spark, audit_path, removed, log_group, log_stream).first().asDict()
-    log.info("removed %d duplicate rows; %d clean rows written to %s", removed, counts["rows_clean"], output_path)
+    log.info("removed %d duplicate rows; %d clean rows written to %s", removed, rows_clean, output_path)
     return CleaningReport(
-        profile,
-        rows_in,
-        int(counts["rows_filtered"]),
-        int(counts["rows_joined"]),
-        int(counts["rows_clean"]),
-        removed,
-        output_path,
-        audit_path,
-        event,
+        profile, rows_in, rows_filtered, rows_joined, rows_clean, removed, output_path, audit_path, event
     )
 
 
