@@ -256,3 +256,21 @@ def test_clean_rows_and_counts_with_a_repeated_user(spark, intended):
     else:
         # Deduplicating before the join gives the rows of deduplicating after it.
         assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, dedup.deduplicate(pre.frame).collect()))
+
+
+def test_duplicate_rank_of_a_key_spread_over_partitions(spark):
+    rng = random.Random(7)
+    # One key holds most rows with many ids, repeated ids and a NULL id; a NULL key and
+    # small keys fill the rest.
+    rows = [(f"H{rng.randint(0, 400)}", "U1", 5.0, t(1)) for _ in range(1500)]
+    rows += [(None, "U1", 5.0, t(1))] * 3
+    rows += [(f"N{rng.randint(0, 50)}", None, None, None) for _ in range(300)]
+    rows += [(f"S{i % 7}", f"U{i % 13}", float(i % 5), t(i % 3)) for i in range(200)]
+    df = txn_rows(spark, rows)
+    got = sorted((r["transaction_id"] or "", r["user_id"] or "", r["dupe_rank"]) for r in dedup.duplicate_rank(df, partitions=6).collect())
+    expected = []
+    for tid, user, amount, ts in rows:
+        group = [r for r in rows if (r[1], r[2], r[3]) == (user, amount, ts)]
+        greater = sum(1 for g in group if g[0] is not None and (tid is None or g[0] > tid))
+        expected.append((tid or "", user or "", 1 + greater))
+    assert got == sorted(expected)

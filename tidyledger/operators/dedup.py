@@ -65,14 +65,59 @@ def deduplicate(df: DataFrame, keys=BUSINESS_KEY, id_col: str = ID_COLUMN) -> Da
 
 
 def duplicate_rank(
-    df: DataFrame, keys=BUSINESS_KEY, id_col: str = ID_COLUMN, output: str = "dupe_rank"
+    df: DataFrame,
+    keys=BUSINESS_KEY,
+    id_col: str = ID_COLUMN,
+    output: str = "dupe_rank",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``output``: 1 + the number of rows of the same key with a strictly greater id.
 
     Equal ids share a rank and the next rank skips (1, 1, 3); a NULL id ranks last.
+
+    A window over the key would rank a key's rows in one task, so a key holding a
+    large share of all rows would stall the job.  Instead the rank is a distributed
+    running count:
+
+    1. rows are counted per ``(key, id)`` (combined map-side, so repeated ids of a
+       hot key shrink before any shuffle);
+    2. the counts are range-partitioned on ``(key, id descending)``, which splits a
+       key with many ids over several partitions, each holding a contiguous run;
+    3. inside each partition's run of a key, a running sum gives the rows with a
+       greater id in that run;
+    4. per key, the runs in lower partitions are added as an offset (a key spans at
+       most ``partitions`` runs, so this window is small);
+    5. the rank is joined back to the rows on ``(key, id)``.
+
+    Needs a checkpoint folder (``spark.checkpoint.dir``) for step 2's layout.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(id_col).desc_nulls_last())
-    return df.withColumn(output, F.rank().over(w))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(*keys, id_col).agg(F.count(F.lit(1)).alias("__n"))
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(id_col).desc_nulls_last()]
+    # The partition of each run is read twice below (running sums and offsets), so the
+    # runs are checkpointed to the shared checkpoint folder: both reads then see one
+    # layout, and a lost executor cannot change it.
+    runs = counts.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    in_run = Window.partitionBy("__part", *keys).orderBy(F.col(id_col).desc_nulls_last())
+    runs = runs.withColumn(
+        "__before",
+        F.coalesce(F.sum("__n").over(in_run.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    totals = runs.groupBy("__part", *keys).agg(F.sum("__n").alias("__total"))
+    earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "__part", *keys, F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset")
+    )
+    renamed = {k: f"__o{i}" for i, k in enumerate(keys)}
+    off = offsets.select(F.col("__part").alias("__opart"), *[F.col(k).alias(renamed[k]) for k in keys], "__offset")
+    cond = [runs["__part"] == off["__opart"]] + [runs[k].eqNullSafe(off[renamed[k]]) for k in keys]
+    ranks = runs.join(off, cond, "inner").select(
+        *keys, id_col, (F.lit(1) + F.col("__offset") + F.col("__before")).cast("int").alias(output)
+    )
+    back = {k: _fresh(df, f"r{i}") for i, k in enumerate((*keys, id_col))}
+    right = ranks.select(*[F.col(c).alias(back[c]) for c in (*keys, id_col)], output)
+    cond = [df[c].eqNullSafe(right[back[c]]) for c in (*keys, id_col)]
+    return df.join(right, cond, "inner").select(*[df[c] for c in df.columns], right[output])
 
 
 def deduplicate_single(df: DataFrame, keys=BUSINESS_KEY, id_col: str = ID_COLUMN) -> DataFrame:
