@@ -112,14 +112,14 @@ def test_quartiles_and_filters(spark, values, quartiles, as_coded, dropped):
     assert sorted(r["amount"] for r in outlier_filter_drop(df, fences).collect()) == dropped
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_exact_quantiles_bracketed_path_matches_sorting(spark, seed):
+@pytest.mark.parametrize("seed,max_candidates", [(1, 40), (2, 40), (3, 40), (4, 1000), (5, 3000)])
+def test_exact_quantiles_bracketed_path_matches_sorting(spark, seed, max_candidates):
     rng = random.Random(seed)
     # Many repeats and a heavy value, so brackets hold ties and must be narrowed.
     values = [round(rng.lognormvariate(3, 1), 2) for _ in range(3000)] + [7.5] * 1000 + [float("nan")] * 5
     df = spark.createDataFrame([(v,) for v in values], "amount double").repartition(7)
     probs = (0.01, 0.25, 0.5, 0.75, 0.999)
-    q = exact_quantiles(df, "amount", probs, accuracy=50, max_candidates=40)
+    q = exact_quantiles(df, "amount", probs, accuracy=50, max_candidates=max_candidates)
     valid = sorted(v for v in values if not math.isnan(v))
     expected = tuple(valid[max(1, math.ceil(p * len(valid))) - 1] for p in probs)
     assert q.values == expected

@@ -9,6 +9,10 @@ the exact value is found by distributed selection:
 
 1. One aggregate returns ``n`` and, per quantile, an approximate bracket from
    ``percentile_approx`` at ``p +- 2/accuracy``.  The sketch is merged map-side.
+   Usually one more pass finishes: the values inside the brackets are grouped
+   and counted together with the values below each bracket, and each quantile is
+   found by walking its bracket's candidates.  Only when a bracket misses its
+   rank or holds too many distinct values do steps 2 and 3 follow.
 2. One aggregate counts, per quantile, the values below the bracket and inside it,
    and estimates the number of distinct values inside it.  A bracket that misses
    its rank (the sketch guarantee failed) is widened to the whole range; a bracket
@@ -21,13 +25,13 @@ the exact value is found by distributed selection:
    If the brackets cannot be narrowed that far, an error is raised rather than
    gathering an unbounded set on the driver.
 
-Each pass reads only the one column, with the bracket bounds pushed to the scan.
+Each pass reads only the one column.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -42,6 +46,7 @@ class Quantiles:
     probabilities: tuple
     values: tuple  # one float (or None when n == 0) per probability
     n: int
+    extras: dict = field(default_factory=dict)  # results of ``extra_aggregates``
 
     def __getitem__(self, i: int):
         return self.values[i]
@@ -62,6 +67,60 @@ def _bracket(p: float, width: float) -> tuple[float, float]:
     return max(0.0, p - width), min(1.0, p + width)
 
 
+def _inside(x, lo, hi):
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (x >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (x <= F.lit(hi))
+    return cond
+
+
+def _select_in_brackets(values: DataFrame, brackets, ranks, max_candidates: int):
+    """Try to finish in one pass: group the values inside the brackets, count the
+    values below each bracket, and walk each bracket's candidates to its rank.
+
+    Returns None (and the caller narrows the brackets) when a bracket misses its
+    rank or the brackets hold more than ``max_candidates`` distinct values each;
+    the result gathered on the driver is capped by that bound either way.
+    """
+    x = F.col("x")
+    in_any = F.lit(False)
+    for lo, hi in brackets:
+        in_any = in_any | _inside(x, lo, hi)
+    cap = max_candidates * len(brackets)
+    cells = (
+        values.groupBy(F.when(in_any, x).alias("v"))
+        .agg(
+            F.count(F.lit(1)).alias("c"),
+            *[F.count_if(x < F.lit(lo)).alias(f"b{i}") for i, (lo, _) in enumerate(brackets)],
+        )
+        .limit(cap + 2)
+        .collect()
+    )
+    if len(cells) > cap + 1:
+        return None
+    below = [sum(int(r[f"b{i}"]) for r in cells) for i in range(len(brackets))]
+    candidates = sorted((r["v"], int(r["c"])) for r in cells if r["v"] is not None)
+    result = []
+    for i, (lo, hi) in enumerate(brackets):
+        if below[i] >= ranks[i]:
+            return None
+        running = below[i]
+        found = None
+        for v, c in candidates:
+            if v < lo or v > hi:
+                continue
+            running += c
+            if running >= ranks[i]:
+                found = float(v)
+                break
+        if found is None:
+            return None
+        result.append(found)
+    return tuple(result)
+
+
 def exact_quantiles(
     df: DataFrame,
     column: str,
@@ -70,8 +129,15 @@ def exact_quantiles(
     accuracy: int = DEFAULT_ACCURACY,
     max_candidates: int = DEFAULT_MAX_CANDIDATES,
     max_rounds: int = 16,
+    extra_aggregates: dict | None = None,
 ) -> Quantiles:
-    """Exact discrete quantiles of ``column``; see the module docstring."""
+    """Exact discrete quantiles of ``column``; see the module docstring.
+
+    ``extra_aggregates`` maps names to aggregate expressions over the valid values
+    (column ``x``); they are computed in the first pass and returned in ``extras``,
+    so a caller needing other statistics of the same values saves a pass.
+    """
+    extra_aggregates = extra_aggregates or {}
     probabilities = tuple(float(p) for p in probabilities)
     values = valid_values(df, column)
     x = F.col("x")
@@ -83,10 +149,12 @@ def exact_quantiles(
     first = values.agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(x, edges, accuracy).alias("edges"),
+        *[agg.alias(f"extra_{name}") for name, agg in extra_aggregates.items()],
     ).first()
     n = int(first["n"])
+    extras = {name: first[f"extra_{name}"] for name in extra_aggregates}
     if n == 0:
-        return Quantiles(probabilities, tuple(None for _ in probabilities), 0)
+        return Quantiles(probabilities, tuple(None for _ in probabilities), 0, extras)
 
     ranks = [rank_of(p, n) for p in probabilities]
     if n <= max_candidates:
@@ -96,12 +164,12 @@ def exact_quantiles(
         brackets = [(approx[2 * i], approx[2 * i + 1]) for i in range(len(probabilities))]
 
     def inside(lo, hi):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (x >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (x <= F.lit(hi))
-        return cond
+        return _inside(x, lo, hi)
+
+    if n > max_candidates:
+        direct = _select_in_brackets(values, brackets, ranks, max_candidates)
+        if direct is not None:
+            return Quantiles(probabilities, direct, n, extras)
 
     below = [0] * len(probabilities)
     for rounds_left in range(max_rounds, -1, -1):
@@ -165,7 +233,7 @@ def exact_quantiles(
                 found = float(v)
                 break
         result.append(found)
-    return Quantiles(probabilities, tuple(result), n)
+    return Quantiles(probabilities, tuple(result), n, extras)
 
 
 def approx_quantiles(

@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidyledger.operators.enrich import enrich_with_users
 from tidyledger.operators.features import quantile_category, zscore_normalize
@@ -65,6 +66,21 @@ class PreprocessResult:
         return False
 
 
+def keeps_every_valid_value(quartiles: Quantiles, fences: Fences, outliers: str) -> bool:
+    """Whether the outlier filter keeps every non-NULL, non-NaN amount.
+
+    As coded, a positive quartile gap puts the lower bound above the upper one, so
+    every amount passes; with no gap the amounts equal to q1 fail.  The intended
+    filter keeps everything when the extremes lie inside the fences.
+    """
+    if quartiles.n == 0:
+        return False
+    if outliers == "as_coded":
+        return quartiles[0] < quartiles[2]
+    e = quartiles.extras
+    return fences.lower <= e["min"] and e["max"] <= fences.upper
+
+
 def preprocess(
     txn: DataFrame,
     users: DataFrame,
@@ -80,7 +96,13 @@ def preprocess(
     ``outliers`` is ``"as_coded"`` (the job's negated-gap filter, which normally
     drops only missing amounts) or ``"drop"`` (rows outside the 1.5-IQR fences).
     """
-    quartiles = exact_quantiles(txn, amount_col, (0.25, 0.5, 0.75))
+    x = F.col("x")
+    quartiles = exact_quantiles(
+        txn,
+        amount_col,
+        (0.25, 0.5, 0.75),
+        extra_aggregates={"mean": F.avg(x), "stddev": F.stddev_samp(x), "min": F.min(x), "max": F.max(x)},
+    )
     fences = iqr_fences(quartiles[0], quartiles[2])
     rows = range_partition(txn, range_partitions, amount_col) if range_partitions else txn
     if outliers == "as_coded":
@@ -93,7 +115,13 @@ def preprocess(
     if hold_filtered:
         filtered = filtered.persist(StorageLevel.MEMORY_AND_DISK)
         held.append(filtered)
-    stats = moments(filtered, amount_col)
+    if not hold_filtered and keeps_every_valid_value(quartiles, fences, outliers):
+        # The filter drops only NULL and NaN amounts, so the statistics of the kept
+        # rows are those of all valid amounts, already taken with the quartiles.
+        e = quartiles.extras
+        stats = Moments(quartiles.n, e["mean"], e["stddev"] if quartiles.n >= 2 else None)
+    else:
+        stats = moments(filtered, amount_col)
     featured = quantile_category(filtered, quartiles[0], quartiles[1], amount_col)
     featured = zscore_normalize(featured, stats.mean, stats.stddev, amount_col)
     out = enrich_with_users(featured, users, strategy=join_strategy)
