@@ -23,6 +23,7 @@ CASES = [
     (amounts.repeated_users, amounts.REPEATED_USERS_SQL),
     (amounts.table_profile, amounts.TABLE_PROFILE_SQL),
     (amounts.range_partition, amounts.RANGE_PARTITION_SQL),
+    (amounts.user_join_skew_report, amounts.USER_JOIN_SKEW_REPORT_SQL),
     (duplicates.duplicate_rank, duplicates.DUPLICATE_RANK_SQL),
     (duplicates.deduplicate, duplicates.DEDUPLICATE_SQL),
     (duplicates.removed_duplicate_count, duplicates.REMOVED_DUPLICATE_COUNT_SQL),

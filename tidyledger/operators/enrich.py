@@ -122,3 +122,24 @@ def one_row_per_user(users: DataFrame, *, key: str = USER_KEY, attributes=USER_A
     with several; joining to it gives each transaction exactly one user row."""
     best = F.max(F.struct(*[F.col(a) for a in attributes])).alias("_a")
     return users.groupBy(key).agg(best).select(key, *[F.col(f"_a.{a}").alias(a) for a in attributes])
+
+
+def join_fanout(txn: DataFrame, users: DataFrame, *, key: str = USER_KEY) -> DataFrame:
+    """Per user id of the transactions (NULL ids form one row): ``n_txn``, its ``share`` of
+    all transactions, ``user_rows`` (matching user rows, 0 when unknown) and
+    ``joined_rows``, the rows the user join makes of them.
+
+    Shows which users dominate the join and where repeated users multiply rows, to
+    size the join and decide where skew handling is needed.  Both sides are counted
+    map-side before anything is shuffled.
+    """
+    total = F.lit(txn.count())  # one number, answered from the Parquet footers for a plain scan
+    per_user = txn.groupBy(key).agg(F.count(F.lit(1)).alias("n_txn"))
+    counted = per_user.join(user_multiplicity(users, key=key), key, "left")
+    return counted.select(
+        key,
+        F.col("n_txn").cast("bigint").alias("n_txn"),
+        (F.col("n_txn") / total).alias("share"),
+        F.coalesce(F.col("m"), F.lit(0)).cast("bigint").alias("user_rows"),
+        (F.col("n_txn") * F.coalesce(F.col("m"), F.lit(0))).cast("bigint").alias("joined_rows"),
+    )

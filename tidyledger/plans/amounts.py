@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyledger.operators import features, outliers
-from tidyledger.operators.enrich import enrich_with_users, repeated_users as repeated_user_rows
+from tidyledger.operators.enrich import enrich_with_users, join_fanout
+from tidyledger.operators.enrich import repeated_users as repeated_user_rows
 from tidyledger.operators.enrich import unmatched_transactions as unmatched_rows
 from tidyledger.operators.layout import range_partition as range_layout
 from tidyledger.operators.layout import table_profile as profile_rows
@@ -130,6 +131,13 @@ FROM (VALUES ('user_id', 1, 'string'), ('credit_score', 2, 'int'), ('age', 3, 'i
 
 RANGE_PARTITION_SQL = "SELECT * FROM txn"
 
+USER_JOIN_SKEW_REPORT_SQL = """
+WITH per_user AS (SELECT user_id, count(*) AS n_txn FROM txn GROUP BY user_id),
+     m AS (SELECT user_id, count(*) AS m FROM txn_users WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT p.user_id, p.n_txn, p.n_txn / (SELECT count(*) FROM txn) AS share,
+       coalesce(m.m, 0) AS user_rows, p.n_txn * coalesce(m.m, 0) AS joined_rows
+FROM per_user p LEFT JOIN m ON p.user_id = m.user_id"""
+
 
 def _quartiles(spark: SparkSession, root: str):
     return exact_quantiles(read_txn(spark, root), "amount", (0.25, 0.5, 0.75))
@@ -236,3 +244,8 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
 def range_partition(spark: SparkSession, root: str) -> DataFrame:
     """Transactions laid out in 3 partitions of ascending amount ranges."""
     return range_layout(read_txn(spark, root), 3, "amount")
+
+
+def user_join_skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: transactions, share of all transactions, user rows and joined rows."""
+    return join_fanout(read_txn(spark, root), read_users(spark, root))
