@@ -23,6 +23,30 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(
+    input_bytes: int,
+    *,
+    scan_partition_bytes: int = 256 * 1024 * 1024,
+    input_bytes_per_shuffle_partition: int = 2 * 1024 * 1024 * 1024,
+    max_shuffle_partitions: int = 50_000,
+) -> dict:
+    """Scan and shuffle settings for an input of ``input_bytes`` of Parquet.
+
+    Scans split files into ``scan_partition_bytes`` tasks.  Shuffles start with one
+    partition per ``input_bytes_per_shuffle_partition`` of input (the shuffled rows
+    of a columnar scan are a few times larger than its compressed bytes), capped so
+    the map-by-reduce block count stays manageable; adaptive execution then
+    coalesces small partitions and splits skewed join partitions.
+    """
+    partitions = min(max_shuffle_partitions, max(200, -(-input_bytes // input_bytes_per_shuffle_partition)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(scan_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(scan_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * scan_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tidyledger", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
