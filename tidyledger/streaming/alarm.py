@@ -6,11 +6,12 @@ and emits the hours it changed, in update mode, so an alarm is raised as soon as
 an hour crosses the threshold rather than when the hour is closed.
 
 Late events: the watermark trails the greatest event time seen in earlier
-micro-batches by the allowed lateness plus one millisecond, and Spark drops an
-event only when its hour's end is at or before the watermark.  An event is
-therefore ignored only when its hour ended *more* than the allowed lateness
-before the greatest event time received before it; the state of older hours is
-evicted, so state holds only the open hours.
+micro-batches by the allowed lateness plus one millisecond.  Spark drops an event
+only when its hour's end is at or before the watermark in force when the event
+arrives (the one of the previous micro-batch), so an event is ignored only when
+its hour ended *more* than the allowed lateness before the greatest event time
+received before it.  Hours whose end falls behind the watermark are evicted from
+the state, so the state holds only the open hours.
 
 Output: each micro-batch's updated hours are appended to a Parquet table under
 ``epoch=<batch id>``.  A micro-batch replayed after a failure recomputes the same
