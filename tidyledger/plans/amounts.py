@@ -8,7 +8,6 @@ SQL constants state the same results in plain SQL over tables named ``txn`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidyledger.operators import features, outliers
 from tidyledger.operators.enrich import enrich_with_users, join_fanout
