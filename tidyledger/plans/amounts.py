@@ -19,6 +19,7 @@ from tidyledger.operators.quantiles import approx_quantiles, exact_quantiles
 from tidyledger.operators.statistics import distribution_profile as profile_amounts
 from tidyledger.operators.statistics import moments
 from tidyledger.plans.common import round_columns
+from tidyledger.plans.preprocess import filter_amounts
 from tidyledger.sources.tables import read_txn, read_users
 
 # Exact discrete quartiles: the value at rank ceil(p * n) of the valid amounts.
@@ -171,14 +172,14 @@ def _as_coded(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_mean(spark: SparkSession, root: str) -> DataFrame:
     """Mean amount of the rows passing the as-coded outlier filter, with their count."""
-    m = moments(_as_coded(spark, root), "amount")
+    m = filter_amounts(read_txn(spark, root), "as_coded")[3]
     df = spark.createDataFrame([(m.mean, m.n)], "mean double, n_rows bigint")
     return round_columns(df, ["mean"])
 
 
 def amount_stddev(spark: SparkSession, root: str) -> DataFrame:
     """Sample standard deviation of the amounts passing the as-coded outlier filter."""
-    m = moments(_as_coded(spark, root), "amount")
+    m = filter_amounts(read_txn(spark, root), "as_coded")[3]
     return round_columns(spark.createDataFrame([(m.stddev,)], "stddev double"), ["stddev"])
 
 

@@ -81,20 +81,20 @@ def keeps_every_valid_value(quartiles: Quantiles, fences: Fences, outliers: str)
     return fences.lower <= e["min"] and e["max"] <= fences.upper
 
 
-def preprocess(
+def filter_amounts(
     txn: DataFrame,
-    users: DataFrame,
-    *,
     outliers: str = "as_coded",
+    amount_col: str = "amount",
+    *,
     range_partitions: int | None = None,
     hold_filtered: bool = False,
-    join_strategy: str = "auto",
-    amount_col: str = "amount",
-) -> PreprocessResult:
-    """Filter, categorize and normalize transaction amounts, then join user attributes.
+):
+    """Quartiles, fences, the filtered rows and the mean and spread of their amounts.
 
-    ``outliers`` is ``"as_coded"`` (the job's negated-gap filter, which normally
-    drops only missing amounts) or ``"drop"`` (rows outside the 1.5-IQR fences).
+    Returns ``(quartiles, fences, filtered, moments, held)``, ``held`` listing the
+    frames persisted for reuse.  The mean and spread of all valid amounts are taken
+    in the quartiles' first pass; when the filter keeps every valid amount they are
+    the kept rows' statistics and no further pass is made.
     """
     x = F.col("x")
     quartiles = exact_quantiles(
@@ -116,12 +116,31 @@ def preprocess(
         filtered = filtered.persist(StorageLevel.MEMORY_AND_DISK)
         held.append(filtered)
     if not hold_filtered and keeps_every_valid_value(quartiles, fences, outliers):
-        # The filter drops only NULL and NaN amounts, so the statistics of the kept
-        # rows are those of all valid amounts, already taken with the quartiles.
         e = quartiles.extras
         stats = Moments(quartiles.n, e["mean"], e["stddev"] if quartiles.n >= 2 else None)
     else:
         stats = moments(filtered, amount_col)
+    return quartiles, fences, filtered, stats, held
+
+
+def preprocess(
+    txn: DataFrame,
+    users: DataFrame,
+    *,
+    outliers: str = "as_coded",
+    range_partitions: int | None = None,
+    hold_filtered: bool = False,
+    join_strategy: str = "auto",
+    amount_col: str = "amount",
+) -> PreprocessResult:
+    """Filter, categorize and normalize transaction amounts, then join user attributes.
+
+    ``outliers`` is ``"as_coded"`` (the job's negated-gap filter, which normally
+    drops only missing amounts) or ``"drop"`` (rows outside the 1.5-IQR fences).
+    """
+    quartiles, fences, filtered, stats, held = filter_amounts(
+        txn, outliers, amount_col, range_partitions=range_partitions, hold_filtered=hold_filtered
+    )
     featured = quantile_category(filtered, quartiles[0], quartiles[1], amount_col)
     featured = zscore_normalize(featured, stats.mean, stats.stddev, amount_col)
     out = enrich_with_users(featured, users, strategy=join_strategy)
