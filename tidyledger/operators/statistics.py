@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidyledger.operators.quantiles import exact_quantiles
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -43,30 +45,24 @@ def moments(df: DataFrame, column: str) -> Moments:
     return Moments(n, row["mean"], stddev)
 
 
-def distribution_profile(df: DataFrame, column: str, quartiles) -> DataFrame:
-    """One row: extremes, mean, sample stddev, the given exact quartiles and ``n``."""
-    x = F.col(column)
-    q = list(quartiles.values)
-    return (
-        df.select(x.alias("x"))
-        .where(not_nan(x))
-        .agg(
-            F.max("x").alias("max_amount"),
-            F.min("x").alias("min_amount"),
-            F.avg("x").alias("mean"),
-            F.stddev_samp("x").alias("stddev"),
-            F.count(F.lit(1)).alias("n"),
-        )
-        .select(
-            "max_amount",
-            "min_amount",
-            "mean",
-            F.when(F.col("n") >= 2, F.col("stddev")).alias("stddev"),
-            F.lit(q[0]).cast("double").alias("q1"),
-            F.lit(q[1]).cast("double").alias("q2"),
-            F.lit(q[2]).cast("double").alias("q3"),
-            "n",
-        )
+def distribution_profile(df: DataFrame, column: str) -> DataFrame:
+    """One row: extremes, mean, sample stddev, exact quartiles and ``n`` of the valid values.
+
+    The extremes, mean and spread are taken in the first pass of the quartile
+    search, so the profile costs the quartiles' passes and no more.
+    """
+    x = F.col("x")
+    q = exact_quantiles(
+        df,
+        column,
+        (0.25, 0.5, 0.75),
+        extra_aggregates={"max": F.max(x), "min": F.min(x), "mean": F.avg(x), "stddev": F.stddev_samp(x)},
+    )
+    e = q.extras
+    row = (e["max"], e["min"], e["mean"], e["stddev"] if q.n >= 2 else None, *q.values, q.n)
+    return df.sparkSession.createDataFrame(
+        [row],
+        "max_amount double, min_amount double, mean double, stddev double, q1 double, q2 double, q3 double, n bigint",
     )
 
 

@@ -185,9 +185,7 @@ def amount_stddev(spark: SparkSession, root: str) -> DataFrame:
 
 def distribution_profile(spark: SparkSession, root: str) -> DataFrame:
     """Extremes, mean, spread and quartiles of all valid amounts."""
-    txn = read_txn(spark, root)
-    q = exact_quantiles(txn, "amount", (0.25, 0.5, 0.75))
-    return round_columns(profile_amounts(txn, "amount", q), ["mean", "stddev"])
+    return round_columns(profile_amounts(read_txn(spark, root), "amount"), ["mean", "stddev"])
 
 
 def outlier_filter_as_coded(spark: SparkSession, root: str) -> DataFrame:
