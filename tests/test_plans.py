@@ -92,3 +92,21 @@ def test_chronological_sort_puts_null_times_first_then_ids(spark):
     ).repartition(3)
     got = [(r["transaction_id"], r["ts"]) for r in chronological_sort(df).collect()]
     assert got == [("C", None), ("A", t - dt.timedelta(hours=1)), (None, t), ("A", t), ("B", t)]
+
+
+def test_cleaning_deduplicates_on_the_whole_key_before_the_user_join(spark):
+    from tidyledger.plans.cleaning import clean_frame
+
+    root = table_root("sf0.01")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pre = preprocess_variant(read_txn(spark, root), read_users(spark, root), "basic")
+        plan = plan_text(clean_frame(pre))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    # The survivors are grouped on the whole business key, and the user join has a
+    # shuffle of its own on the user id.
+    assert "hashpartitioning(user_id#" in plan
+    keyed = [line for line in plan.splitlines() if "hashpartitioning(" in line and "ts#" in line]
+    assert keyed, plan
