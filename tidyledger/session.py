@@ -62,7 +62,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:  # a remote (Spark Connect) session has no SparkContext here
+        current = None
     if current:
         return current.rstrip("/")
     raise RuntimeError(
