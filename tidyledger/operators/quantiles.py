@@ -81,8 +81,11 @@ def _select_in_brackets(values: DataFrame, brackets, ranks, max_candidates: int)
     values below each bracket, and walk each bracket's candidates to its rank.
 
     Returns None (and the caller narrows the brackets) when a bracket misses its
-    rank or the brackets hold more than ``max_candidates`` distinct values each;
-    the result gathered on the driver is capped by that bound either way.
+    rank or the brackets hold more than ``max_candidates`` distinct values each.
+    The grouped cells are fetched with a limit one above that bound only to detect
+    the second case without moving an unbounded result to the driver: when the
+    limit is reached the fetched cells are discarded and nothing is computed from
+    a partial set.
     """
     x = F.col("x")
     in_any = F.lit(False)
