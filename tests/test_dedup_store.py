@@ -71,3 +71,34 @@ def test_uncommitted_version_is_ignored(spark, scratch):
     assert as_set(DedupStore(spark, root).read()) == before
     store = merge_batches(spark, txn, root, batches_per_commit=2)
     assert as_set(store.read()) == as_set(deduplicate(txn))
+
+
+def test_streaming_merge_applies_each_batch_once(spark, scratch):
+    import os
+    import time
+
+    from tidyledger.streaming.merge import start_batch_merge
+
+    source, root, ckpt = f"{scratch}/src", f"{scratch}/store", f"{scratch}/ckpt"
+    os.makedirs(source)
+    txn = spark.createDataFrame(ROWS, TXN_SCHEMA)
+
+    def drop(batch_ids, seq):
+        txn.where(txn.batch_id.isin(batch_ids)).coalesce(1).write.mode("append").parquet(source)
+        newest = max((os.path.join(source, f) for f in os.listdir(source) if f.endswith(".parquet")), key=os.path.getctime)
+        stamp = time.time() - 10_000 + seq * 10
+        os.utime(newest, (stamp, stamp))
+
+    def run():
+        start_batch_merge(spark, source, root, ckpt, max_files_per_trigger=1).awaitTermination()
+
+    drop([1, 2], 1)
+    run()
+    drop([3], 2)
+    drop([2], 3)  # batch 2 delivered again: never applied twice
+    run()
+    drop([4], 4)
+    run()
+    state = DedupStore(spark, root).state()
+    assert state.applied_batches == {1, 2, 3, 4}
+    assert as_set(DedupStore(spark, root).read()) == as_set(deduplicate(txn))
