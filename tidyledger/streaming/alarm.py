@@ -80,7 +80,9 @@ def start_removal_alarm(
     updates = removal_alarm_updates(reader.parquet(source_path), **options)
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("append").parquet(f"{output_path}/epoch={epoch}")
+        # A micro-batch updates only the hours its events fall in, a number bounded
+        # by the time they span rather than by their count, so one file suffices.
+        batch.coalesce(1).write.mode("append").parquet(f"{output_path}/epoch={epoch}")
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write_epoch)
     if available_now:
