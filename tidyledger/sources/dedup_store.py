@@ -148,7 +148,9 @@ class DedupStore:
 
         commit = state.last_commit + 1
         version = f"{commit:08d}-{uuid.uuid4().hex[:12]}"
-        merged.write.partitionBy("day").parquet(f"{self.data_path}/version={version}")
+        # Rebalancing on the day lets adaptive execution cut each day into files of the
+        # advisory size, instead of every task writing a small file for every day.
+        merged.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.data_path}/version={version}")
         record = [(version, "batch", int(b), commit) for b in batch_ids]
         record += [(version, "day", d, commit) for d in touched]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
