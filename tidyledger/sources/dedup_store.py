@@ -26,7 +26,9 @@ applied again on the next run.  A batch recorded in a commit is never applied
 twice.
 
 Copy-on-write has a cost: a late row rewrites its whole day.  Merging many load
-batches per commit (``batches_per_commit``) amortises that rewrite.
+batches per commit (``batches_per_commit``) amortises that rewrite.  A merge writes
+straight from the deduplicating join: each task writes one file per day it holds,
+and adaptive execution sizes those tasks, so no extra shuffle is spent on layout.
 """
 
 from __future__ import annotations
