@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyledger.functions.audit import audit_message
+from tidyledger.functions.audit import alarm_state, audit_message
 from tidyledger.functions.markers import is_marked, is_unmarked
 from tidyledger.functions.time import hour_start
 from tidyledger.operators.dedup import BUSINESS_KEY, ID_COLUMN, _fresh, key_survivor_stats
@@ -117,11 +117,6 @@ def removals_by_key_hour(
     )
 
 
-def alarm_state(removed, threshold: int = 600):
-    """'ALARM' when ``removed`` exceeds ``threshold`` (strictly), else 'OK'."""
-    return F.when(removed > F.lit(threshold), F.lit("ALARM")).otherwise(F.lit("OK"))
-
-
 def batch_dedup_audit(
     df: DataFrame, keys=BUSINESS_KEY, id_col: str = ID_COLUMN, batch_col: str = "batch_id"
 ) -> DataFrame:

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidyledger.functions.audit import alarm_state
 from tidyledger.operators.monitoring import ALARM_THRESHOLD, REMOVAL_GROUP, removal_metric
-from tidyledger.operators.validation import alarm_state
 from tidyledger.schemas import AUDIT_SCHEMA
 
 DEFAULT_LATENESS = "1 hour"
