@@ -102,3 +102,11 @@ def test_streaming_merge_applies_each_batch_once(spark, scratch):
     state = DedupStore(spark, root).state()
     assert state.applied_batches == {1, 2, 3, 4}
     assert as_set(DedupStore(spark, root).read()) == as_set(deduplicate(txn))
+
+
+def test_history_lists_each_commit(spark, scratch):
+    txn = spark.createDataFrame(ROWS, TXN_SCHEMA)
+    store = merge_batches(spark, txn, f"{scratch}/store", batches_per_commit=3)
+    rows = sorted(store.history().collect(), key=lambda r: r["commit"])
+    assert [(r["commit"], r["n_batches"], r["first_batch"], r["last_batch"]) for r in rows] == [(0, 3, 1, 3), (1, 1, 4, 4)]
+    assert all(r["days_rewritten"] >= 1 for r in rows)

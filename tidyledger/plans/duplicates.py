@@ -214,3 +214,10 @@ def dedup_merge_batches(spark: SparkSession, root: str) -> DataFrame:
     per commit, and return the stored rows (equal to deduplicating all transactions)."""
     store_root = f"{new_work_path(spark, 'dedup_merge_batches')}/store"
     return merge_batches(spark, read_txn(spark, root), store_root).read()
+
+
+def dedup_store_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every load batch into a fresh deduplicated store and report, per commit, the
+    batches it applied and the days it rewrote: the store's copy-on-write amplification."""
+    store_root = f"{new_work_path(spark, 'dedup_store_history')}/store"
+    return merge_batches(spark, read_txn(spark, root), store_root).history()

@@ -112,6 +112,23 @@ class DedupStore:
             {r["value"]: r["version"] for r in days},
         )
 
+    def history(self) -> DataFrame:
+        """One row per commit: ``commit``, ``version``, the load batches it applied
+        (``n_batches``, ``first_batch``, ``last_batch``) and ``days_rewritten``."""
+        records = self._commit_records()
+        if records is None:
+            return self.spark.createDataFrame(
+                [],
+                "commit bigint, version string, n_batches bigint, first_batch bigint, last_batch bigint, days_rewritten bigint",
+            )
+        batch = F.col("kind") == "batch"
+        return records.groupBy("commit", "version").agg(
+            F.count_if(batch).alias("n_batches"),
+            F.min(F.when(batch, F.col("value"))).alias("first_batch"),
+            F.max(F.when(batch, F.col("value"))).alias("last_batch"),
+            F.count_if(F.col("kind") == "day").alias("days_rewritten"),
+        )
+
     def _day_path(self, version: str, day) -> str:
         value = "__HIVE_DEFAULT_PARTITION__" if day is None else str(day)
         return f"{self.data_path}/version={version}/day={value}"
