@@ -70,13 +70,15 @@ def keeps_every_valid_value(quartiles: Quantiles, fences: Fences, outliers: str)
     """Whether the outlier filter keeps every non-NULL, non-NaN amount.
 
     As coded, a positive quartile gap puts the lower bound above the upper one, so
-    every amount passes; with no gap the amounts equal to q1 fail.  The intended
-    filter keeps everything when the extremes lie inside the fences.
+    every amount passes (each is below the lower bound or, failing that, above the
+    upper one); with no gap the amounts equal to q1 fail.  The test is made on the
+    bounds the filter uses, so rounding cannot make it wrong.  The intended filter
+    keeps everything when the extremes lie inside the fences.
     """
     if quartiles.n == 0:
         return False
     if outliers == "as_coded":
-        return quartiles[0] < quartiles[2]
+        return fences.lower_as_coded > fences.upper_as_coded
     e = quartiles.extras
     return fences.lower <= e["min"] and e["max"] <= fences.upper
 
