@@ -72,6 +72,7 @@ class DedupStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._opened = False
 
     @property
     def data_path(self) -> str:
@@ -81,13 +82,13 @@ class DedupStore:
     def commits_path(self) -> str:
         return f"{self.root}/commits"
 
-    def _commit_records(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception as exc:  # no commit yet: the folder does not exist
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+    def _commit_records(self) -> DataFrame:
+        if not self._opened:
+            # Appending no rows creates the commit folder of a new store and leaves an
+            # existing one unchanged, so reading it never meets a missing path.
+            self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self.commits_path)
+            self._opened = True
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
 
     def state(self) -> StoreState:
         """Applied batches and the current version of every day.
@@ -96,8 +97,6 @@ class DedupStore:
         not by the number of rows.
         """
         records = self._commit_records()
-        if records is None:
-            return StoreState(-1, frozenset(), {})
         last = records.agg(F.max("commit")).first()[0]
         batches = records.where(F.col("kind") == "batch").select("value").distinct().collect()
         days = (
@@ -116,11 +115,6 @@ class DedupStore:
         """One row per commit: ``commit``, ``version``, the load batches it applied
         (``n_batches``, ``first_batch``, ``last_batch``) and ``days_rewritten``."""
         records = self._commit_records()
-        if records is None:
-            return self.spark.createDataFrame(
-                [],
-                "commit bigint, version string, n_batches bigint, first_batch bigint, last_batch bigint, days_rewritten bigint",
-            )
         batch = F.col("kind") == "batch"
         return records.groupBy("commit", "version").agg(
             F.count_if(batch).alias("n_batches"),
