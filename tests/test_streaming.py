@@ -108,3 +108,10 @@ def test_landing_ingest_accepts_and_quarantines_once(spark, scratch):
     assert utc == int(dt.datetime(2026, 3, 1, 23, 59, 59, 500000, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     bad = {r["line_no"]: r["reason"] for r in spark.read.parquet(quarantine).collect()}
     assert bad == {4: "bad_amount", 5: "bad_timestamp", 6: "field_count"}
+
+
+def test_alarm_output_is_readable_before_any_event(spark, scratch):
+    source = f"{scratch}/src"
+    os.makedirs(source)
+    alarm.start_removal_alarm(spark, source, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert alarm.latest_alarm_rows(spark, f"{scratch}/out").count() == 0

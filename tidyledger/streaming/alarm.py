@@ -30,6 +30,7 @@ from tidyledger.operators.monitoring import ALARM_THRESHOLD, REMOVAL_GROUP, remo
 from tidyledger.schemas import AUDIT_SCHEMA
 
 DEFAULT_LATENESS = "1 hour"
+ALARM_ROW_SCHEMA = "window_start timestamp, window_end timestamp, removed bigint, state string"
 
 
 def removal_alarm_updates(
@@ -78,6 +79,9 @@ def start_removal_alarm(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     updates = removal_alarm_updates(reader.parquet(source_path), **options)
+    # An empty placeholder partition makes the output readable before the first
+    # micro-batch has written anything; appending nothing leaves it unchanged later.
+    spark.createDataFrame([], ALARM_ROW_SCHEMA).write.mode("append").parquet(f"{output_path}/epoch=-1")
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
         # A micro-batch updates only the hours its events fall in, a number bounded
@@ -94,9 +98,7 @@ def start_removal_alarm(
 
 def latest_alarm_rows(spark: SparkSession, output_path: str) -> DataFrame:
     """The newest emitted row of every hour: the alarm's current state per hour."""
-    rows = spark.read.schema(
-        "window_start timestamp, window_end timestamp, removed bigint, state string, epoch bigint"
-    ).parquet(output_path)
+    rows = spark.read.schema(f"{ALARM_ROW_SCHEMA}, epoch bigint").parquet(output_path)
     latest = rows.groupBy("window_start").agg(
         F.max_by(F.struct("window_end", "removed", "state"), F.col("epoch")).alias("r")
     )
