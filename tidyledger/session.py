@@ -7,6 +7,8 @@ executors, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,7 +60,11 @@ def build_session(master: str | None = None, app_name: str = "tidyledger", conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is configured."""
+    """The shared checkpoint folder of the session.
+
+    Without one, a session whose tasks all run in this process gets a new temporary
+    folder, and any other raises.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -68,6 +74,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         current = None
     if current:
         return current.rstrip("/")
+    if current is None and re.fullmatch(r"local(\[[^,]*(,\d+)?\])?", spark.conf.get("spark.master", "")):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder all executors can reach"
     )
