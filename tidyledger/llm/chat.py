@@ -87,12 +87,12 @@ def conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     links = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     leaves, jumps = chosen_leaves(links, per_tree)
     # The ancestors of a leaf: from the longest jump to the shortest, each doubles what is reached.
-    path = leaves
+    path = written(leaves, "reply-paths")
     for jump in reversed(jumps[:-1]):
         further = path.join(jump.where("jump is not null"), ["tree", "node"]).select("tree", "rank", F.col("jump").alias("node"))
-        path = path.union(further)
+        path = written(path.union(further), "reply-paths")
     turn = F.struct("node", "role", "text")
-    said = path.distinct().join(messages.select("tree", "node", "role", "text"), ["tree", "node"])
+    said = path.join(messages.select("tree", "node", "role", "text"), ["tree", "node"])
     return said.groupBy("tree", "rank").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
 

@@ -24,12 +24,17 @@ def components(edges: DataFrame, name: str = "components") -> DataFrame:
 
     ``component`` is the smallest node reachable.  In each round every node takes the
     smallest label among its own and its neighbours', and then the label of its label,
-    so a path of n nodes needs about log n rounds.  Labels are minima, which Spark
-    combines before it shuffles; only the number of changed labels reaches the driver.
-    No edges give no rows.
+    so a path of n nodes needs about log n rounds.  Before the first round, every node and
+    its neighbours are linked to the smallest of them instead of to each other, which
+    leaves few links of a dense cluster.  Labels are minima, which Spark combines before it
+    shuffles; only whether any label changed reaches the driver.  No edges give no rows.
     """
+    edges = written(edges.where("a is not null and b is not null").distinct(), name)
+    least = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    hubs = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    edges = hubs.union(least).distinct()
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = written(both.where("a is not null and b is not null").distinct(), name)
+    both = written(both.distinct(), name)
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component"))
     labels = written(labels, name)
     while True:
