@@ -145,17 +145,19 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """
     anchors = rows.mapInArrow(_anchor_rows(length), "row long, place int, first long, second long")
     anchors = written(anchors, "passage-anchors")
-    seconds = anchors.groupBy("first", "second").agg(F.count("*").alias("n"), F.min(F.struct("row", "place")).alias("one"))
+    seconds = anchors.groupBy("first", "second").agg(F.count("*").alias("n"))
     firsts = seconds.groupBy("first").agg(F.sum("n").alias("all"), F.min("n").alias("fewest")).where(F.col("all") > 1)
     seconds = written(seconds.join(firsts.drop("all"), "first"), "passage-groups")
+    equal = written(anchors.join(seconds, ["first", "second"]), "passage-equal")
 
-    repeated = seconds.where("n > 1").select("first", "second")
     reach = length - length * 4 // 5
-    around = anchors.join(repeated, ["first", "second"]).select(
+    around = equal.where("n > 1").select(
         "row", F.greatest(F.col("place") - reach, F.lit(0)).alias("start"), (F.col("place") + length).alias("end")
     )
     # Anchors alone in their second digit are open, and one of each other group stands against them.
-    open_ = seconds.where("fewest = 1").groupBy("one.row").agg(F.collect_set("one.place").alias("places"))
+    alone = equal.where("n = 1").select("row", "place")
+    others = equal.where("n > 1 and fewest = 1").groupBy("first", "second").agg(F.min(F.struct("row", "place")).alias("one"))
+    open_ = alone.union(others.select("one.*")).groupBy("row").agg(F.collect_set("place").alias("places"))
     open_ = sent_if_small(written(open_, "passage-open"))
     suffixes = rows.join(open_, "row").mapInArrow(_suffix_rows(length), "row long, place int, whole long")
     suffixes = written(suffixes, "passage-suffixes")
