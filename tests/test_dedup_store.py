@@ -73,7 +73,7 @@ def test_uncommitted_version_is_ignored(spark, scratch):
     assert as_set(store.read()) == as_set(deduplicate(txn))
 
 
-def test_streaming_merge_applies_each_batch_once(spark, scratch):
+def test_streaming_merge_counts_every_row_once(spark, scratch):
     import os
     import time
 
@@ -95,13 +95,30 @@ def test_streaming_merge_applies_each_batch_once(spark, scratch):
     drop([1, 2], 1)
     run()
     drop([3], 2)
-    drop([2], 3)  # batch 2 delivered again: never applied twice
+    drop([2], 3)  # batch 2 delivered again: its rows count again
     run()
     drop([4], 4)
     run()
     state = DedupStore(spark, root).state()
     assert state.applied_batches == {1, 2, 3, 4}
-    assert as_set(DedupStore(spark, root).read()) == as_set(deduplicate(txn))
+    everything = txn.union(txn.where("batch_id = 2"))
+    assert as_set(DedupStore(spark, root).read()) == as_set(deduplicate(everything))
+
+
+def test_split_batches_replays_and_rows_without_a_batch(spark, scratch):
+    from tidyledger.streaming.merge import merge_delivery
+
+    rows = [*ROWS, row("X", "U9", 9.0, 5, None), row("Y", "U9", 9.5, 5, None)]
+    txn = spark.createDataFrame(rows, TXN_SCHEMA)
+    store = DedupStore(spark, f"{scratch}/store")
+    for number, part in enumerate((rows[::2], rows[1::2])):
+        part = spark.createDataFrame(part, TXN_SCHEMA)
+        assert merge_delivery(store, part, "stream", number)
+        assert not merge_delivery(store, part, "stream", number)
+    assert as_set(store.read()) == as_set(deduplicate(txn))
+    for _ in range(2):
+        batches = merge_batches(spark, txn, f"{scratch}/batches", batches_per_commit=2)
+        assert as_set(batches.read()) == as_set(deduplicate(txn))
 
 
 def test_history_lists_each_commit(spark, scratch):

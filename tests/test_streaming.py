@@ -10,6 +10,7 @@ import time
 from pyspark.sql import functions as F
 
 from tidyledger.schemas import AUDIT_SCHEMA, LANDING_SCHEMA
+from tidyledger.sources.audit_log import append_audit_event, read_audit_table
 from tidyledger.streaming import alarm, ingest
 
 DAY = dt.datetime(2026, 3, 5)
@@ -70,12 +71,25 @@ def test_audit_ingest_exactly_once_across_restart(spark, scratch):
     ingest.start_audit_ingest(spark, source, table, ckpt).awaitTermination()
     drop_file(spark, second, AUDIT_SCHEMA, source, 2)
     ingest.start_audit_ingest(spark, source, table, ckpt).awaitTermination()
-    got = sorted(map(tuple, ingest.read_audit_table(spark, table).collect()), key=repr)
+    got = sorted(map(tuple, read_audit_table(spark, table).collect()), key=repr)
     assert got == sorted(first + second, key=repr)
     groups = sorted(d for d in os.listdir(table) if d.startswith("log_group="))
     assert groups == ["log_group=DUPE_REMOVAL", "log_group=DUPLICATE_REMOVAL", "log_group=OTHER"]
 
 
+def test_audit_table_keeps_events_of_both_writers(spark, scratch):
+    source, table, ckpt = f"{scratch}/src", f"{scratch}/audit", f"{scratch}/ckpt"
+    os.makedirs(source)
+    append_audit_event(spark, table, 1, "007", "job")
+    for seq, n in ((1, 2), (2, 3)):
+        drop_file(spark, [removal(at(seq), n, "007")], AUDIT_SCHEMA, source, seq)
+        ingest.start_audit_ingest(spark, source, table, ckpt).awaitTermination()
+        append_audit_event(spark, table, 10 * n, "007", "job")
+    rows = read_audit_table(spark, table).collect()
+    assert {r["log_group"] for r in rows} == {"007"}
+    assert sorted(r["message"] for r in rows) == sorted('{"removedDupes": %d}' % n for n in (1, 2, 3, 20, 30))
+
+
 def test_landing_ingest_accepts_and_quarantines_once(spark, scratch):
     source, accepted, quarantine, ckpt = (f"{scratch}/{n}" for n in ("src", "ok", "bad", "ckpt"))
     os.makedirs(source)

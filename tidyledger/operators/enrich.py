@@ -31,9 +31,9 @@ log = logging.getLogger(__name__)
 USER_KEY = "user_id"
 USER_ATTRIBUTES = ("credit_score", "age")
 DEFAULT_BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-# Fixed per-row cost of a replicated user row beyond its key text: two ints,
-# null bits and row and hash-table overhead.
-_ROW_OVERHEAD_BYTES = 48
+# Fixed per-row cost of a replicated user row beyond its key text: two ints, null bits,
+# the row itself and its share of a hash table that doubles when it is full.
+_ROW_OVERHEAD_BYTES = 128
 
 
 def estimated_broadcast_bytes(users: DataFrame, key: str = USER_KEY) -> int:

@@ -18,7 +18,6 @@ from tidyledger.operators.layout import table_profile as profile_rows
 from tidyledger.operators.quantiles import approx_quantiles, exact_quantiles
 from tidyledger.operators.statistics import distribution_profile as profile_amounts
 from tidyledger.operators.statistics import moments
-from tidyledger.plans.common import round_columns
 from tidyledger.plans.preprocess import filter_amounts
 from tidyledger.sources.tables import read_txn, read_users
 
@@ -58,16 +57,16 @@ SELECT q1, q3, q3 - q1 AS iqr,
 FROM quart"""
 )
 
-AMOUNT_MEAN_SQL = "WITH " + AS_CODED_FILTER_CTE + "\nSELECT round(avg(amount), 6) AS mean, count(*) AS n_rows FROM kept"
+AMOUNT_MEAN_SQL = "WITH " + AS_CODED_FILTER_CTE + "\nSELECT avg(amount) AS mean, count(*) AS n_rows FROM kept"
 
-AMOUNT_STDDEV_SQL = "WITH " + AS_CODED_FILTER_CTE + "\nSELECT round(stddev_samp(amount), 6) AS stddev FROM kept"
+AMOUNT_STDDEV_SQL = "WITH " + AS_CODED_FILTER_CTE + "\nSELECT stddev_samp(amount) AS stddev FROM kept"
 
 DISTRIBUTION_PROFILE_SQL = (
     "WITH "
     + QUARTILES_CTE
     + """
-SELECT max(x) AS max_amount, min(x) AS min_amount, round(avg(x), 6) AS mean,
-       round(stddev_samp(x), 6) AS stddev,
+SELECT max(x) AS max_amount, min(x) AS min_amount, avg(x) AS mean,
+       stddev_samp(x) AS stddev,
        (SELECT q1 FROM quart) AS q1, (SELECT q2 FROM quart) AS q2, (SELECT q3 FROM quart) AS q3,
        count(*) AS n
 FROM valid"""
@@ -101,7 +100,7 @@ WITH s AS (
 )
 SELECT txn.*,
        CASE WHEN amount IS NULL OR isnan(amount) OR sd IS NULL OR sd = 0 THEN NULL
-            ELSE round((amount - m) / sd, 6) END AS amount_normalized
+            ELSE (amount - m) / sd END AS amount_normalized
 FROM txn, s"""
 
 ENRICH_JOIN_SQL = """
@@ -174,18 +173,18 @@ def amount_mean(spark: SparkSession, root: str) -> DataFrame:
     """Mean amount of the rows passing the as-coded outlier filter, with their count."""
     m = filter_amounts(read_txn(spark, root), "as_coded")[3]
     df = spark.createDataFrame([(m.mean, m.n)], "mean double, n_rows bigint")
-    return round_columns(df, ["mean"])
+    return df
 
 
 def amount_stddev(spark: SparkSession, root: str) -> DataFrame:
     """Sample standard deviation of the amounts passing the as-coded outlier filter."""
     m = filter_amounts(read_txn(spark, root), "as_coded")[3]
-    return round_columns(spark.createDataFrame([(m.stddev,)], "stddev double"), ["stddev"])
+    return spark.createDataFrame([(m.stddev,)], "stddev double")
 
 
 def distribution_profile(spark: SparkSession, root: str) -> DataFrame:
     """Extremes, mean, spread and quartiles of all valid amounts."""
-    return round_columns(profile_amounts(read_txn(spark, root), "amount"), ["mean", "stddev"])
+    return profile_amounts(read_txn(spark, root), "amount")
 
 
 def outlier_filter_as_coded(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +210,7 @@ def zscore_normalize(spark: SparkSession, root: str) -> DataFrame:
     """Every transaction with the z-score of its amount against the whole table."""
     txn = read_txn(spark, root)
     m = moments(txn, "amount")
-    return round_columns(features.zscore_normalize(txn, m.mean, m.stddev), ["amount_normalized"])
+    return features.zscore_normalize(txn, m.mean, m.stddev)
 
 
 def enrich_join(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,6 @@ from tidyledger.operators.layout import chronological_sort, table_profile
 from tidyledger.operators.monitoring import REMOVAL_GROUP, REMOVAL_STREAM
 from tidyledger.operators.statistics import normalization_check as z_check
 from tidyledger.plans.amounts import AS_CODED_FILTER_CTE, QUARTILES_CTE
-from tidyledger.plans.common import round_columns
 from tidyledger.plans.preprocess import PreprocessResult, preprocess_variant
 from tidyledger.schemas import CLEAN_SCHEMA, TXN_SCHEMA, USERS_SCHEMA
 from tidyledger.session import new_work_path
@@ -46,7 +45,7 @@ pre AS (
   SELECT k.user_id, k.transaction_id, k.amount, k.ts, k.merchant, k.channel, k.currency, k.memo,
          k.ingested_at, k.batch_id,
          CASE WHEN k.amount <= q1 THEN 'Low' WHEN k.amount <= q2 THEN 'Medium' ELSE 'High' END AS category,
-         CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE round((k.amount - m) / sd, 6) + 0.0 END AS amount_normalized,
+         CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE (k.amount - m) / sd + 0.0 END AS amount_normalized,
          u.credit_score, u.age
   FROM kept k CROSS JOIN quart CROSS JOIN moments JOIN txn_users u ON k.user_id = u.user_id
 ),
@@ -103,7 +102,7 @@ moments AS (SELECT avg(amount) AS m, stddev_samp(amount) AS sd FROM kept),
 pre AS (
   SELECT k.user_id, k.amount, k.ts, k.transaction_id,
          CASE WHEN k.amount <= q1 THEN 'Low' WHEN k.amount <= q2 THEN 'Medium' ELSE 'High' END AS category,
-         CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE round((k.amount - m) / sd, 6) + 0.0 END AS amount_normalized
+         CASE WHEN sd IS NULL OR sd = 0 THEN NULL ELSE (k.amount - m) / sd + 0.0 END AS amount_normalized
   FROM kept k CROSS JOIN quart CROSS JOIN moments JOIN txn_users u ON k.user_id = u.user_id
 )
 SELECT user_id, amount, ts,
@@ -233,7 +232,7 @@ def _clean_job_query(spark: SparkSession, root: str, intended: bool) -> DataFram
         intended=intended,
     )
     out = spark.read.schema(CLEAN_SCHEMA).parquet(report.output_path)
-    return round_columns(out, ["amount_normalized"])
+    return out
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -258,7 +257,7 @@ def category_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def chronological_sort_report(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows in time order (NULL times first, then by id), sorted as the last step."""
-    return round_columns(chronological_sort(_clean_rows(spark, root)), ["amount_normalized"])
+    return chronological_sort(_clean_rows(spark, root))
 
 
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -279,19 +278,19 @@ def clean_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean rows as header-less CSV (replacing earlier output) and read them back."""
     path = f"{new_work_path(spark, 'clean_csv_export')}/csv"
     write_csv(_clean_rows(spark, root), path)
-    return round_columns(read_csv(spark, path, CLEAN_SCHEMA), ["amount_normalized"])
+    return read_csv(spark, path, CLEAN_SCHEMA)
 
 
 def _preprocess_query(spark: SparkSession, root: str, variant: str) -> DataFrame:
     pre = preprocess_variant(read_txn(spark, root), read_users(spark, root), variant)
     if not pre.held:
-        return round_columns(pre.frame, ["amount_normalized"])
+        return pre.frame
     # Held rows serve the statistics pass and the output write; they are released
     # when the write ends and the written rows are returned.
     path = f"{new_work_path(spark, 'preprocess_' + variant)}/rows"
     with pre:
         pre.frame.write.mode("overwrite").parquet(path)
-    return round_columns(spark.read.schema(CLEAN_SCHEMA).parquet(path), ["amount_normalized"])
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path)
 
 
 def preprocess_basic(spark: SparkSession, root: str) -> DataFrame:

@@ -95,4 +95,4 @@ def removal_alarm(spark: SparkSession, root: str) -> DataFrame:
 def alarm_state_changes(spark: SparkSession, root: str) -> DataFrame:
     """Hours where the alarm state changes, empty hours counting 0."""
     hourly = mon.hourly_removals(mon.removal_metric(read_audit_events(spark, root)))
-    return mon.alarm_state_changes(spark, hourly)
+    return mon.alarm_state_changes(hourly)

@@ -22,13 +22,13 @@ A merge writes its days under a fresh version folder, then appends its commit
 record.  Readers and later merges consider only versions named by a commit
 record, taking for each day the one of the latest commit, so a merge that
 stopped before its commit record leaves the store as it was and its batches are
-applied again on the next run.  A batch recorded in a commit is never applied
-twice.
+applied again on the next run.  ``merge_batches`` never applies a recorded batch twice,
+and a stream never merges a recorded micro-batch twice.  Rows without a load batch form
+a batch of their own.
 
 Copy-on-write has a cost: a late row rewrites its whole day.  Merging many load
 batches per commit (``batches_per_commit``) amortises that rewrite.  A merge writes
-straight from the deduplicating join: each task writes one file per day it holds,
-and adaptive execution sizes those tasks, so no extra shuffle is spent on layout.
+one day's rows from few tasks, so the number of files follows the size of the data.
 """
 
 from __future__ import annotations
@@ -48,9 +48,10 @@ BATCH_COLUMN = "batch_id"
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
-        T.StructField("kind", T.StringType()),  # 'batch' or 'day'
-        T.StructField("value", T.LongType()),  # the batch id or the day index
+        T.StructField("kind", T.StringType()),  # 'batch', 'day' or 'delivery'
+        T.StructField("value", T.LongType()),  # the batch id, the day index or the micro-batch number
         T.StructField("commit", T.LongType()),
+        T.StructField("stream", T.StringType()),  # the stream a delivery came from
     ]
 )
 
@@ -60,6 +61,7 @@ class StoreState:
     last_commit: int  # -1 for an empty store
     applied_batches: frozenset
     day_versions: dict  # day index (or None) -> version folder name
+    deliveries: dict  # stream id -> last micro-batch merged
 
 
 def day_index(ts_col: str = "ts"):
@@ -105,10 +107,12 @@ class DedupStore:
             .agg(F.max_by("version", "commit").alias("version"))
             .collect()
         )
+        streams = records.where(F.col("kind") == "delivery").groupBy("stream").agg(F.max("value").alias("last")).collect()
         return StoreState(
             -1 if last is None else int(last),
-            frozenset(int(r["value"]) for r in batches),
+            frozenset(r["value"] for r in batches),
             {r["value"]: r["version"] for r in days},
+            {r["stream"]: r["last"] for r in streams},
         )
 
     def history(self) -> DataFrame:
@@ -146,10 +150,17 @@ class DedupStore:
             return self.spark.createDataFrame([], self.schema)
         return rows
 
-    def merge(self, batch_rows: DataFrame, batch_ids, keys=BUSINESS_KEY, id_col: str = ID_COLUMN) -> int:
-        """Merge ``batch_rows`` (the rows of load batches ``batch_ids``) into the store
-        and commit; returns the new commit number.  Only the days the rows touch are
-        read and rewritten."""
+    def merge(
+        self,
+        batch_rows: DataFrame,
+        batch_ids,
+        keys=BUSINESS_KEY,
+        id_col: str = ID_COLUMN,
+        delivery: tuple[str, int] | None = None,
+    ) -> int:
+        """Merge ``batch_rows`` (rows of load batches ``batch_ids``) into the store and
+        commit; returns the new commit number.  Only the days the rows touch are read and
+        rewritten.  ``delivery`` names the stream and micro-batch that brought the rows."""
         state = self.state()
         rows = batch_rows.select(*self.schema.fieldNames()).withColumn("day", day_index())
         touched = [r["day"] for r in rows.select("day").distinct().collect()]
@@ -161,9 +172,12 @@ class DedupStore:
 
         commit = state.last_commit + 1
         version = f"{commit:08d}-{uuid.uuid4().hex[:12]}"
-        merged.write.partitionBy("day").parquet(f"{self.data_path}/version={version}")
-        record = [(version, "batch", int(b), commit) for b in batch_ids]
-        record += [(version, "day", d, commit) for d in touched]
+        # Few files per day, whatever the number of tasks; large days are split.
+        merged.hint("rebalance", "day").write.partitionBy("day").parquet(f"{self.data_path}/version={version}")
+        record = [(version, "batch", b, commit, None) for b in batch_ids]
+        record += [(version, "day", d, commit, None) for d in touched]
+        if delivery:
+            record.append((version, "delivery", delivery[1], commit, delivery[0]))
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
         return commit
 
@@ -186,13 +200,15 @@ def merge_batches(
     store = DedupStore(spark, store_root, T.StructType([txn.schema[c] for c in TXN_SCHEMA.fieldNames()]))
     applied = store.state().applied_batches
     # One id per load batch: bounded by the number of loads, not by rows.
-    all_batches = sorted(int(r[0]) for r in txn.select(batch_col).distinct().collect() if r[0] is not None)
+    found = [r[0] for r in txn.select(batch_col).distinct().collect()]
+    all_batches = sorted(found, key=lambda b: (b is not None, b))
     pending = [b for b in all_batches if b not in applied]
     commits = 0
     for start in range(0, len(pending), batches_per_commit):
         if max_commits is not None and commits >= max_commits:
             break
         group = pending[start : start + batches_per_commit]
-        store.merge(txn.where(F.col(batch_col).isin(group)), group)
+        named = F.col(batch_col).isin([b for b in group if b is not None])
+        store.merge(txn.where(F.col(batch_col).isNull() | named if None in group else named), group)
         commits += 1
     return store

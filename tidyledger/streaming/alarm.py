@@ -85,8 +85,9 @@ def start_removal_alarm(
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
         # A micro-batch updates only the hours its events fall in, a number bounded
-        # by the time they span rather than by their count, so one file suffices.
-        batch.coalesce(1).write.mode("append").parquet(f"{output_path}/epoch={epoch}")
+        # by the time they span rather than by their count, so one file suffices; the
+        # shuffle before it leaves the sums their own tasks.
+        batch.repartition(1).write.mode("append").parquet(f"{output_path}/epoch={epoch}")
 
     writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write_epoch)
     if available_now:

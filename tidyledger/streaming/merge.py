@@ -1,12 +1,10 @@
-"""Incremental deduplication as a Structured Streaming job: load batches arriving as
+"""Incremental deduplication as a Structured Streaming job: transactions arriving as
 Parquet files are merged into the deduplicated store as they land.
 
-Each micro-batch holds whole load batches (a file per load batch, or several).  The
-merge skips load batches the store has already recorded, so a micro-batch replayed
-after a failure, or a load batch delivered twice, is never applied twice; a merge
-that stopped before its commit record is simply done again.  The streaming
-checkpoint records which files were read, the store's commit log which load
-batches were applied.
+Every row that arrives counts, also when a load batch comes in several files or again.
+Each commit of the store records the stream and the micro-batch it merged, so a
+micro-batch replayed after a failure is not applied twice, and a merge that stopped
+before its commit record is simply done again.
 """
 
 from __future__ import annotations
@@ -20,21 +18,26 @@ from tidyledger.schemas import TXN_SCHEMA
 from tidyledger.sources.dedup_store import BATCH_COLUMN, DedupStore
 
 
-def merge_new_batches(store: DedupStore, rows: DataFrame, batch_col: str = BATCH_COLUMN) -> list[int]:
-    """Merge the load batches of ``rows`` that the store has not applied; returns their ids."""
+def merge_delivery(store: DedupStore, rows: DataFrame, stream: str, number: int, batch_col: str = BATCH_COLUMN) -> bool:
+    """Merge micro-batch ``number`` of ``stream`` unless the store already holds it; returns whether it was merged."""
+    if number <= store.state().deliveries.get(stream, -1):
+        return False
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # One id per load batch in the micro-batch: bounded by the loads, not by rows.
-        ids = sorted(int(r[0]) for r in rows.select(batch_col).distinct().collect() if r[0] is not None)
-        applied = store.state().applied_batches
-        new = [b for b in ids if b not in applied]
-        if new:
-            store.merge(rows.where(F.col(batch_col).isin(new)), new)
-        return new
+        ids = [r[0] for r in rows.select(batch_col).distinct().collect()]
+        if ids:
+            store.merge(rows, ids, delivery=(stream, number))
+        return bool(ids)
     finally:
         rows.unpersist()
 
 
+def stream_id(spark: SparkSession, checkpoint_path: str) -> str:
+    """The id that a streaming query keeps in its checkpoint across restarts."""
+    return spark.read.text(f"{checkpoint_path}/metadata").select(F.get_json_object("value", "$.id")).first()[0]
+
+
 def start_batch_merge(
     spark: SparkSession,
     source_path: str,
@@ -52,7 +55,7 @@ def start_batch_merge(
     store = DedupStore(spark, store_root)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_new_batches(store, batch)
+        merge_delivery(store, batch, stream_id(spark, checkpoint_path), epoch)
 
     writer = reader.parquet(source_path).writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge)
     if available_now:
