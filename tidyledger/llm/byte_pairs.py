@@ -73,7 +73,7 @@ class PartIds(dict):
     Short parts are remembered, up to ``limit`` of them.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 1_000_000):
         super().__init__()
         self.ranks, self.limit = ranks, limit
         self.longest = max(map(len, ranks))
