@@ -2,7 +2,7 @@
 
 A text is split by a pattern and each part is merged on its own.  Merges come from a
 queue with one bucket per merge rank: a bucket holds positions in a linked list of
-tokens, and a bitmap over the ranks, with bitmaps over its words above it, finds the
+tokens, and a bitmap over the ranks, with a bitmap over its words above it, finds the
 lowest rank that has any.  Entries whose pair has changed since are skipped.  The cost
 of a part grows in proportion to its length, so a part of a million letters is no harder
 than many short ones.
@@ -29,13 +29,18 @@ MAX_RANKS_BYTES = 64 << 20
 
 
 class RankQueue:
-    """Positions by merge rank; ``pop`` gives the leftmost position of the lowest rank."""
+    """Positions by merge rank; ``pop`` gives the leftmost position of the lowest rank.
+
+    The bitmap has two levels of about as many bits as words, so that finding a rank
+    takes two find-first-set steps.
+    """
 
     def __init__(self, ranks: int):
         self.buckets: dict[int, list[int]] = {}
-        self.levels = [[0] * (ranks // 64 + 1)]
-        while len(self.levels[-1]) > 1:
-            self.levels.append([0] * (len(self.levels[-1]) // 64 + 1))
+        self.shift = (ranks.bit_length() + 1) // 2
+        self.within = (1 << self.shift) - 1
+        self.words = [0] * ((ranks >> self.shift) + 1)
+        self.used = 0  # which words have any bit
 
     def push(self, rank: int, position: int) -> None:
         bucket = self.buckets.get(rank)
@@ -43,28 +48,26 @@ class RankQueue:
             heappush(bucket, position)
             return
         self.buckets[rank] = [position]
-        for level in self.levels:
-            rank, bit = rank >> 6, 1 << (rank & 63)
-            level[rank] |= bit
+        word = rank >> self.shift
+        self.words[word] |= 1 << (rank & self.within)
+        self.used |= 1 << word
 
     def pop(self) -> tuple[int, int] | None:
-        rank = 0
-        for level in reversed(self.levels):
-            word = level[rank]
-            if not word:
-                return None
-            rank = rank << 6 | (word & -word).bit_length() - 1
+        used = self.used
+        if not used:
+            return None
+        word = (used & -used).bit_length() - 1
+        bits = self.words[word]
+        lowest = bits & -bits
+        rank = word << self.shift | lowest.bit_length() - 1
         bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            at = rank
-            for level in self.levels:
-                at, bit = at >> 6, 1 << (at & 63)
-                level[at] ^= bit
-                if level[at]:
-                    break
-        return rank, position
+        if len(bucket) > 1:
+            return rank, heappop(bucket)
+        del self.buckets[rank]
+        self.words[word] = bits ^ lowest
+        if bits == lowest:
+            self.used = used & (used - 1)
+        return rank, bucket[0]
 
 
 class PartIds(dict):
@@ -76,7 +79,6 @@ class PartIds(dict):
     def __init__(self, ranks: dict[bytes, int], limit: int = 1_000_000):
         super().__init__()
         self.ranks, self.limit = ranks, limit
-        self.longest = max(map(len, ranks))
         self.queue = RankQueue(max(ranks.values()) + 1)
 
     def __missing__(self, part: str) -> bytes:
@@ -91,33 +93,32 @@ class PartIds(dict):
         ranks, queue = self.ranks, self.queue
         if part in ranks:
             return [ranks[part]]
+        rank_of, push, pop = ranks.get, queue.push, queue.pop
         n = len(part)
         end = list(range(1, n + 1))  # where the token that starts here ends; 0 when merged away
         before = list(range(-1, n - 1))
-        due = [-1] * n  # the rank of the pair that starts here
-
-        def offer(at: int) -> None:
-            due[at] = -1
-            middle = end[at]
-            if middle < n and end[middle] - at <= self.longest:
-                rank = ranks.get(part[at : end[middle]])
-                if rank is not None:
-                    due[at] = rank
-                    queue.push(rank, at)
-
-        for at in range(n - 1):
-            offer(at)
-        while (entry := queue.pop()) is not None:
+        due = [rank_of(part[at : at + 2], -1) for at in range(n - 1)]  # the rank of the pair that starts here
+        due.append(-1)
+        for at, rank in enumerate(due):
+            if rank >= 0:
+                push(rank, at)
+        while (entry := pop()) is not None:
             rank, at = entry
             if due[at] != rank:
                 continue
             middle = end[at]
-            end[at], end[middle], due[middle] = end[middle], 0, -1
-            if end[at] < n:
-                before[end[at]] = at
-            offer(at)
-            if before[at] >= 0:
-                offer(before[at])
+            after = end[at] = end[middle]
+            end[middle], due[middle], due[at] = 0, -1, -1
+            if after < n:
+                before[after] = at
+                due[at] = rank = rank_of(part[at : end[after]], -1)
+                if rank >= 0:
+                    push(rank, at)
+            left = before[at]
+            if left >= 0:
+                due[left] = rank = rank_of(part[left:after], -1)
+                if rank >= 0:
+                    push(rank, left)
         ids, at = [], 0
         while at < n:
             ids.append(ranks[part[at : end[at]]])
