@@ -1,12 +1,17 @@
-"""The command line runs the cleaning job and reports its counts."""
+"""The command line runs the cleaning job and the streaming jobs and reports what they did."""
 
 from __future__ import annotations
 
 import json
 import os
 
+import pytest
+
 from tests.conftest import table_root
 from tidyledger.__main__ import main
+from tidyledger.schemas import CLEAN_LANDED_SCHEMA
+from tidyledger.sources.csv_files import read_csv
+from tidyledger.sources.tables import read_table
 
 
 def test_clean_job_from_the_command_line(spark, scratch, capsys):
@@ -24,3 +29,44 @@ def test_clean_job_from_the_command_line(spark, scratch, capsys):
     assert summary["rows_removed"] == summary["rows_joined"] - summary["rows_clean"]
     assert summary["audit_message"] == '{"removedDupes": %d}' % summary["rows_removed"]
     assert spark.read.parquet(f"{scratch}/clean").count() == summary["rows_clean"]
+
+
+def test_clean_job_from_text_files_to_text_files(spark, scratch, capsys):
+    # Made-up transactions: a copy of T1, a line without an amount and one with too few fields.
+    files = {
+        "txn.csv": "TransactionID,UserID,TransactionAmount,Timestamp,Merchant,Channel\n"
+        'T1,U1,10.5,2026-03-01 10:00:00,"Shop, corner",card\n'
+        'DUP_T1,U1,10.5,2026-03-01 10:00:00,"Shop, corner",card\n'
+        "T2,U2,20,2026-03-01 11:00:00,Market,pos\nT3,U2,,2026-03-01 12:00:00,Market,pos\nT4,U2\n",
+        "users.csv": "UserID;CreditScore;Age\nU1;700;30\nU2;650;41\n",
+    }
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(text)
+    main(
+        [
+            "clean-files",
+            "--txn", f"{scratch}/txn.csv",
+            "--users", f"{scratch}/users.csv",
+            "--output", f"{scratch}/clean",
+            "--quarantine", f"{scratch}/quarantine",
+            "--audit", f"{scratch}/audit",
+        ]
+    )
+    summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert (summary["rows_joined"], summary["rows_clean"], summary["rows_removed"]) == (3, 2, 1)
+    rows = read_csv(spark, f"{scratch}/clean", CLEAN_LANDED_SCHEMA).select("transaction_id", "merchant", "age").collect()
+    assert sorted(map(tuple, rows)) == [("T1", "Shop, corner", 30), ("T2", "Market", 41)]
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["field_count"]
+
+
+@pytest.mark.parametrize(
+    "job,table,outputs",
+    [("alarm", "audit_events", 1), ("audit", "audit_events", 1), ("landing", "landing_lines", 2), ("merge", "txn", 1)],
+)
+def test_streaming_jobs_from_the_command_line(spark, scratch, capsys, job, table, outputs):
+    read_table(spark, table_root("sf0.001"), table).write.parquet(f"{scratch}/source")
+    paths = [f"{scratch}/out{i}" for i in range(outputs)]
+    main(["stream", job, "--source", f"{scratch}/source", "--output", *paths, "--checkpoint", f"{scratch}/checkpoint"])
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1]) == {"stream": job, "output": paths}
+    assert all(os.listdir(path) for path in paths)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.conftest import assert_matches_sql, table_root
 from tidyledger.plans import amounts, cleaning, duplicates, landing, monitoring
+from tidyledger.sources.tables import read_users
 
 CASES = [
     (amounts.exact_quartiles, amounts.EXACT_QUARTILES_SQL),
@@ -38,6 +41,8 @@ CASES = [
     (duplicates.user_removal_counts, duplicates.USER_REMOVAL_COUNTS_SQL),
     (duplicates.hourly_removals_by_txn_time, duplicates.HOURLY_REMOVALS_BY_TXN_TIME_SQL),
     (duplicates.batch_dedup_audit, duplicates.BATCH_DEDUP_AUDIT_SQL),
+    (duplicates.duplicate_cause_profile, duplicates.DUPLICATE_CAUSE_PROFILE_SQL),
+    (duplicates.repeated_payments, duplicates.REPEATED_PAYMENTS_SQL),
     (monitoring.audit_metric_extract, monitoring.AUDIT_METRIC_EXTRACT_SQL),
     (monitoring.hourly_removals, monitoring.HOURLY_REMOVALS_SQL),
     (monitoring.removal_alarm, monitoring.REMOVAL_ALARM_SQL),
@@ -63,3 +68,29 @@ CASES = [
 def test_report_matches_sql(spark, query, sql, table_set):
     root = table_root(table_set)
     assert_matches_sql(query(spark, root), root, sql, tol=1e-9)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_user_spend_profile_matches_sql(spark, table_set):
+    root = table_root(table_set)
+    profile = amounts.user_spend_profile(spark, root)
+    assert_matches_sql(profile.drop("credit_score", "age"), root, amounts.USER_SPEND_PROFILE_SQL)
+    users = read_users(spark, root)
+    same = [profile[c].eqNullSafe(users[c]) for c in users.columns]
+    assert profile.join(users, same, "left_anti").isEmpty()
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_landed_files_are_cleaned_like_tables(spark, table_set, scratch):
+    """The accepted rows, put in a table folder, give the same clean rows by the table job's SQL."""
+    root = table_root(table_set)
+    blank = {"currency": "string", "memo": "string", "ingested_at": "timestamp", "batch_id": "bigint"}
+    txn = landing.load_transactions_csv(spark, root).drop("file_name", "line_no")
+    txn = txn.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in blank.items()])
+    txn.toPandas().to_parquet(f"{scratch}/txn.parquet")
+    landing.load_users_csv(spark, root).drop("file_name", "line_no").toPandas().astype(
+        {"credit_score": "Int32", "age": "Int32"}
+    ).to_parquet(f"{scratch}/txn_users.parquet")
+    clean = cleaning.clean_landed_files(spark, root)
+    columns = ", ".join(clean.columns)
+    assert_matches_sql(clean, scratch, f"SELECT {columns} FROM ({cleaning.CLEAN_TRANSACTIONS_SQL})")

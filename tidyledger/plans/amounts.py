@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyledger.operators import features, outliers
+from tidyledger.operators import features, outliers, spending
 from tidyledger.operators.enrich import enrich_with_users, join_fanout
 from tidyledger.operators.enrich import repeated_users as repeated_user_rows
 from tidyledger.operators.enrich import unmatched_transactions as unmatched_rows
@@ -138,6 +138,22 @@ SELECT p.user_id, p.n_txn, p.n_txn / (SELECT count(*) FROM txn) AS share,
 FROM per_user p LEFT JOIN m ON p.user_id = m.user_id"""
 
 
+# The user's score and age are left out: any row of a user listed twice may give them.
+USER_SPEND_PROFILE_SQL = (
+    "WITH "
+    + QUARTILES_CTE
+    + """,
+purchases AS (
+  SELECT DISTINCT user_id, amount, ts, upper(currency) AS currency FROM txn
+  WHERE amount IS NOT NULL AND NOT isnan(amount) AND user_id IN (SELECT user_id FROM txn_users)
+)
+SELECT user_id, currency, count(*) AS purchases, round(sum(amount), 2) AS amount_total,
+       count(*) FILTER (WHERE amount <= q1) AS low, count(*) FILTER (WHERE amount > q1 AND amount <= q2) AS medium,
+       count(*) FILTER (WHERE amount > q1 AND amount > q2) AS high, min(ts) AS first_ts, max(ts) AS last_ts
+FROM purchases, quart GROUP BY user_id, currency"""
+)
+
+
 def _quartiles(spark: SparkSession, root: str):
     return exact_quantiles(read_txn(spark, root), "amount", (0.25, 0.5, 0.75))
 
@@ -246,3 +262,10 @@ def range_partition(spark: SparkSession, root: str) -> DataFrame:
 def user_join_skew_report(spark: SparkSession, root: str) -> DataFrame:
     """Per user: transactions, share of all transactions, user rows and joined rows."""
     return join_fanout(read_txn(spark, root), read_users(spark, root))
+
+
+def user_spend_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per known user and currency: purchases, their total and amount categories, beside score and age."""
+    txn = read_txn(spark, root)
+    q = exact_quantiles(txn, "amount", (0.25, 0.5))
+    return spending.user_spending(txn, read_users(spark, root), q[0], q[1])

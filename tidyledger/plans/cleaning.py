@@ -28,11 +28,12 @@ from tidyledger.operators.monitoring import REMOVAL_GROUP, REMOVAL_STREAM
 from tidyledger.operators.statistics import normalization_check as z_check
 from tidyledger.plans.amounts import AS_CODED_FILTER_CTE, QUARTILES_CTE
 from tidyledger.plans.preprocess import PreprocessResult, preprocess_variant
-from tidyledger.schemas import CLEAN_SCHEMA, TXN_SCHEMA, USERS_SCHEMA
+from tidyledger.schemas import CLEAN_LANDED_SCHEMA, CLEAN_SCHEMA, LANDED_TXN_SCHEMA, LANDED_USERS_SCHEMA, TXN_SCHEMA, USERS_SCHEMA
 from tidyledger.session import new_work_path
+from tidyledger.sources import landing
 from tidyledger.sources.audit_log import append_audit_event
 from tidyledger.sources.csv_files import read_csv, write_csv
-from tidyledger.sources.tables import read_txn, read_users, table_path
+from tidyledger.sources.tables import read_landing_lines, read_txn, read_users, table_path
 
 log = logging.getLogger(__name__)
 
@@ -185,20 +186,32 @@ def joined_row_count(pre: PreprocessResult) -> int:
 
 
 def run_cleaning_job(
-    spark: SparkSession,
-    txn_path: str,
-    users_path: str,
+    spark: SparkSession, txn_path: str, users_path: str, output_path: str, audit_path: str, **options
+) -> CleaningReport:
+    """Run the whole cleaning job over Parquet tables; see the module docstring.
+
+    ``options`` are those of ``clean_tables``.
+    """
+    txn = spark.read.schema(TXN_SCHEMA).parquet(txn_path)
+    users = spark.read.schema(USERS_SCHEMA).parquet(users_path)
+    return clean_tables(txn, users, output_path, audit_path, **options)
+
+
+def clean_tables(
+    txn: DataFrame,
+    users: DataFrame,
     output_path: str,
     audit_path: str,
     *,
     intended: bool = False,
     variant: str = "basic",
+    output_format: str = "parquet",
     log_group: str = REMOVAL_GROUP,
     log_stream: str = REMOVAL_STREAM,
 ) -> CleaningReport:
-    """Run the whole cleaning job; see the module docstring."""
-    txn = spark.read.schema(TXN_SCHEMA).parquet(txn_path)
-    users = spark.read.schema(USERS_SCHEMA).parquet(users_path)
+    """Clean ``txn`` and write the rows to ``output_path`` as ``parquet`` or headerless ``csv``."""
+    if output_format not in ("parquet", "csv"):
+        raise ValueError(f"unknown output format {output_format!r}")
     profile = [r.asDict() for r in table_profile({"txn": txn, "txn_users": users}).collect()]
     for row in profile:
         log.info("input %(table_name)s: %(row_count)d rows; column %(position)d %(column_name)s %(data_type)s", row)
@@ -208,19 +221,48 @@ def run_cleaning_job(
         # The clean rows are counted while they are written, not by another pass.
         written = Observation("clean_rows")
         clean = clean_frame(pre, intended).observe(written, F.count(F.lit(1)).alias("rows"))
-        clean.write.mode("overwrite").parquet(output_path)
+        if output_format == "csv":
+            write_csv(clean, output_path)
+        else:
+            clean.write.mode("overwrite").parquet(output_path)
         rows_joined = joined_row_count(pre)
         rows_filtered = pre.moments.n
     rows_clean = int(written.get["rows"])
     rows_in = next(r["row_count"] for r in profile if r["table_name"] == "txn")
     removed = rows_joined - rows_clean
-    event = append_audit_event(spark, audit_path, removed, log_group, log_stream).first().asDict()
+    event = append_audit_event(txn.sparkSession, audit_path, removed, log_group, log_stream).first().asDict()
     log.info("removed %d duplicate rows; %d clean rows written to %s", removed, rows_clean, output_path)
     return CleaningReport(
         profile, rows_in, rows_filtered, rows_joined, rows_clean, removed, output_path, audit_path, event
     )
 
 
+def clean_landed_lines(
+    lines: DataFrame, output_path: str, quarantine_path: str, audit_path: str, *, output_format: str = "csv", **options
+) -> CleaningReport:
+    """The cleaning job from landed lines of both feeds to comma-separated files.
+
+    Rejected lines go to the table at ``quarantine_path``, with the first rule each fails.
+    Accepted rows are written once under the shared work folder, because the job reads
+    them several times.  ``options`` are those of ``clean_tables``.
+    """
+    spark = lines.sparkSession
+    work = new_work_path(spark, "landed_tables")
+    txn, users = landing.parse_transaction_lines(lines), landing.parse_user_lines(lines)
+    landing.accepted_transactions(txn).write.parquet(f"{work}/txn")
+    landing.accepted_users(users).write.parquet(f"{work}/users")
+    rejected = landing.rejected_lines(txn).unionByName(landing.rejected_lines(users))
+    rejected.write.mode("overwrite").parquet(quarantine_path)
+    return clean_tables(
+        spark.read.schema(LANDED_TXN_SCHEMA).parquet(f"{work}/txn").drop("file_name", "line_no"),
+        spark.read.schema(LANDED_USERS_SCHEMA).parquet(f"{work}/users").drop("file_name", "line_no"),
+        output_path,
+        audit_path,
+        output_format=output_format,
+        **options,
+    )
+
+
 def _clean_job_query(spark: SparkSession, root: str, intended: bool) -> DataFrame:
     work = new_work_path(spark, "clean_transactions_intended" if intended else "clean_transactions")
     report = run_cleaning_job(
@@ -245,6 +287,14 @@ def clean_transactions_intended(spark: SparkSession, root: str) -> DataFrame:
     return _clean_job_query(spark, root, intended=True)
 
 
+def clean_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaning job over the landed files of both feeds; returns the comma-separated output read back."""
+    work = new_work_path(spark, "clean_landed_files")
+    clean_landed_lines(read_landing_lines(spark, root), f"{work}/clean", f"{work}/quarantine", f"{work}/audit")
+    rows = read_csv(spark, f"{work}/clean", CLEAN_LANDED_SCHEMA)
+    return rows.select("transaction_id", "user_id", *[c for c in rows.columns if c not in ("transaction_id", "user_id")])
+
+
 def _clean_rows(spark: SparkSession, root: str) -> DataFrame:
     pre = preprocess_variant(read_txn(spark, root), read_users(spark, root), "basic")
     return clean_frame(pre)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyledger.functions.audit import audit_message as message_of
-from tidyledger.operators import dedup, validation
+from tidyledger.operators import arrivals, dedup, validation
 from tidyledger.session import new_work_path
 from tidyledger.sources.dedup_store import merge_batches
 from tidyledger.sources.tables import read_txn
@@ -116,6 +116,30 @@ SELECT time_bucket(INTERVAL 1 HOUR, ts) AS window_start, count(*) AS removed,
 FROM ranked WHERE dupe_rank > 1 GROUP BY 1"""
 )
 
+DUPLICATE_CAUSE_PROFILE_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, amount, ts
+                               ORDER BY ingested_at, transaction_id, channel NULLS LAST) AS arrival,
+         min(ingested_at) OVER (PARTITION BY user_id, amount, ts) AS first_at
+  FROM txn
+)
+SELECT channel, CAST((epoch_us(ingested_at) - epoch_us(first_at)) // 3600000000 AS BIGINT) AS delay_hours,
+       count(*) AS repeats, count(*) FILTER (WHERE starts_with(transaction_id, 'DUP_')) AS marked
+FROM r WHERE arrival > 1 GROUP BY 1, 2"""
+
+REPEATED_PAYMENTS_SQL = """
+WITH e AS (
+  SELECT user_id, amount, ts, max(transaction_id) AS transaction_id FROM txn
+  WHERE user_id IS NOT NULL AND ts IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)
+  GROUP BY user_id, amount, ts
+),
+p AS (
+  SELECT *, lag(ts) OVER w AS previous_ts, lag(transaction_id) OVER w AS previous_id
+  FROM e WINDOW w AS (PARTITION BY user_id, amount ORDER BY ts)
+)
+SELECT *, (epoch_us(ts) - epoch_us(previous_ts)) / 1e6 AS gap_seconds
+FROM p WHERE epoch_us(ts) - epoch_us(previous_ts) <= 300000000"""
+
 BATCH_DEDUP_AUDIT_SQL = """
 WITH r AS (
   SELECT batch_id,
@@ -209,6 +233,16 @@ def batch_dedup_audit(spark: SparkSession, root: str) -> DataFrame:
     return validation.batch_dedup_audit(read_txn(spark, root))
 
 
+def duplicate_cause_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many repeats each channel delivers, by hours after the first arrival."""
+    return arrivals.duplicate_causes(read_txn(spark, root))
+
+
+def repeated_payments(spark: SparkSession, root: str) -> DataFrame:
+    """The same user and amount again within five minutes, as after a network retry."""
+    return arrivals.repeated_payments(read_txn(spark, root))
+
+
 def dedup_merge_batches(spark: SparkSession, root: str) -> DataFrame:
     """Merge every load batch into a fresh deduplicated store, a week of hourly batches
     per commit, and return the stored rows (equal to deduplicating all transactions)."""

@@ -89,6 +89,9 @@ LANDED_USERS_SCHEMA = T.StructType(
     ]
 )
 
+# Output of the cleaning job over landed files, which lack the loader's columns.
+CLEAN_LANDED_SCHEMA = T.StructType([f for f in CLEAN_SCHEMA.fields if f.name not in ("currency", "memo", "ingested_at", "batch_id")])
+
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("feed", T.StringType()),
