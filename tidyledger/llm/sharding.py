@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidyledger.llm.work import written
 
 # Rows that are numbered together in one window group, about.
-NUMBERED_TOGETHER = 50_000
+NUMBERED_TOGETHER = 10_000
 
 
 def numbered(df: DataFrame, within: str, key: Column, order: list[str], rows: int, output: str) -> DataFrame:
