@@ -120,6 +120,18 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert sum(len(s) > 1 for s in pairs.values()) <= 8
 
 
+def test_a_frequent_text_fills_a_shard_before_it_opens_the_next(spark):
+    shares = {"third": 267, "tenth": 80, "twelfth": 66, "fortieth": 20}
+    rows = [text for text, n in shares.items() for _ in range(n)]
+    rows += [f"single {i}" for i in range(800 - len(rows))]
+    found = balanced_shards(table(spark, enumerate(rows)), shards=8).collect()
+    held = defaultdict(set)
+    for r in found:
+        held[rows[r.doc_id]].add(r.shard)
+    assert {text: len(held[text]) for text in shares} == {"third": 3, "tenth": 1, "twelfth": 1, "fortieth": 1}
+    assert set(Counter(r.shard for r in found).values()) == {100}
+
+
 def test_shards_of_few_and_no_rows(spark):
     assert balanced_shards(table(spark, [])).collect() == []
     assert sorted(r.shard for r in balanced_shards(table(spark, [(1, "a"), (2, "a"), (None, None)])).collect()) == [0, 1, 2]

@@ -3,13 +3,15 @@
 Every document starts in a shard of its own hash.  Documents that are linked (here: have
 equal texts) then move, round by round, to the shard that most of their neighbours are in,
 as far as that shard has room.  Documents without links fill the shards up, so that their
-sizes end at most one row apart.  Groups too large for a share of a shard are cut into
-pieces first, so one text that makes up a third of all rows neither fills a shard nor
-meets in one task.
+sizes end at most one row apart.  The few groups that need a large part of a shard move
+first, while there is room for them, and one that no shard can hold fills a shard before it
+opens the next.  Their rows are dealt out by number, so they never meet in one task.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,27 @@ def numbered(df: DataFrame, within: str, key: Column, order: list[str], rows: in
     )
 
 
+def _spread(groups: list[list[int]], room: list[int]) -> list[list[int]]:
+    """How many rows of each large group every shard takes.
+
+    ``groups`` has the rows of each group in each shard.  In each round the rows of a group
+    that have not settled move to the shard with most of the group among those with room
+    for them all.  Where there is none, they fill the one with most room, and the others go
+    on to the next round.  ``room`` is reduced by what is taken.
+    """
+    taken = [[0] * len(room) for _ in groups]
+    for g in sorted(range(len(groups)), key=lambda g: -sum(groups[g])):
+        left = sum(groups[g])
+        while left:
+            wide = [s for s, r in enumerate(room) if r >= left]
+            shard = max(wide, key=lambda s: groups[g][s]) if wide else max(range(len(room)), key=lambda s: room[s])
+            moved = min(left, room[shard])
+            taken[g][shard] += moved
+            room[shard] -= moved
+            left -= moved
+    return taken
+
+
 def _settle(units: DataFrame, room: list[int], rounds: int) -> DataFrame:
     """Give units of linked documents, ``(unit, votes)`` with votes per shard, a shard each.
 
@@ -78,7 +101,8 @@ def balanced_shards(
     ``text_crc32``, ``law`` (``rows``: what is balanced), ``shard`` and ``slot`` (the row's
     number in its shard, from 0 without gaps), and ``grown_shard``, null under this law.
 
-    Equal texts stay together as far as the balance allows.  A null text counts as an
+    Equal texts stay together as far as the balance allows: a text with more rows than a
+    shard has room for takes as few shards as it can.  A null text counts as an
     empty one.  Repeated rows and null ids are rows like any other.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -91,28 +115,35 @@ def balanced_shards(
     rows = written(rows, "shard-rows")
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
-    piece = max(1, total // (8 * shards))
-
-    groups = rows.groupBy("link").agg(F.count("*").alias("n")).where("n > 1")
-    pieces = groups.select("link", F.ceil(F.col("n") / piece).alias("pieces"))
-    unit = F.when(F.col("pieces").isNotNull(), F.xxhash64("link", F.pmod(F.xxhash64("id"), F.col("pieces"))))
-    rows = written(rows.join(pieces, "link", "left").withColumn("unit", unit).drop("link", "pieces"), "shard-units")
 
     start = F.pmod(F.xxhash64("id", "size"), F.lit(shards))
     votes = F.array(*(F.count_if(start == s) for s in range(shards)))
-    units = written(rows.where("unit is not null").groupBy("unit").agg(votes.alias("votes")), "shard-votes")
-    settled = _settle(units, list(quota), rounds)
-
-    # Whoever came in beyond the quota joins those without links in filling what is left.
+    groups = rows.groupBy(F.col("link").alias("unit")).agg(F.count("*").alias("n"), votes.alias("votes")).where("n > 1")
+    groups = written(groups, "shard-votes")
+    # At most eight groups for each shard are as large as this.
+    large = F.col("n") > total // (8 * shards)
+    first = groups.where(large).orderBy("unit").collect()
+    room = list(quota)
+    taken = _spread([r.votes for r in first], room)
+    limits = F.array(*(F.lit(r) for r in room))
+    settled = _settle(groups.where(~large).select("unit", "votes"), room, rounds)
+
+    # Rows of large group k have the place -1 - k until they are numbered, and those without a shard -1.
+    k = F.array_position(F.array(*(F.lit(r.unit) for r in first)).cast("array<long>"), F.col("link")).cast("int")
+    rows = rows.withColumn("k", k).withColumn("unit", F.when(F.col("k") > 0, F.xxhash64("link", "id")).otherwise(F.col("link")))
+    place = F.when(F.col("k") > 0, -1 - F.col("k")).otherwise(F.coalesce("shard", F.lit(-1))).cast("int")
+    linked = rows.join(settled, "unit", "left").withColumn("place", place).drop("shard", "link")
     order = ["unit", "id", "size", "text_crc32"]
-    linked = rows.join(settled, "unit", "left").withColumn("shard", F.coalesce("shard", F.lit(-1)).cast("int"))
-    linked = numbered(linked, "shard", F.coalesce("unit", "id"), order, total, "number")
-    limits = F.array(*(F.lit(q) for q in quota))
-    stays = (F.col("shard") >= 0) & (F.col("number") < F.get(limits, F.greatest("shard", F.lit(0))))
-    linked = written(linked.withColumn("shard", F.when(stays, F.col("shard")).otherwise(-1)).drop("number"), "shard-linked")
+    linked = numbered(linked, "place", F.col("unit"), order, total, "number")
+    ends = F.array(*(F.array(*map(F.lit, itertools.accumulate(own))) for own in taken)).cast("array<array<long>>")
+    dealt = F.size(F.filter(F.get(ends, F.col("k") - 1), lambda end: end <= F.col("number")))
+    # Whoever came in beyond the room joins those without links in filling what is left.
+    stays = (F.col("place") >= 0) & (F.col("number") < F.get(limits, F.greatest("place", F.lit(0))))
+    shard = F.when(F.col("k") > 0, dealt).when(stays, F.col("place")).otherwise(-1)
+    linked = written(linked.withColumn("shard", shard.cast("int")).drop("number", "place", "k"), "shard-linked")
 
     held = {r.shard: r.n for r in linked.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    filled = numbered(linked, "shard", F.col("id"), order, total, "number")
+    filled = numbered(linked, "shard", F.col("unit"), order, total, "number")
     place, end = F.lit(shards - 1), 0
     bounds = []
     for s in range(shards - 1):
