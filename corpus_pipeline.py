@@ -13,16 +13,23 @@ from pyspark.sql import functions as F
 from tidyledger.llm.byte_pairs import encode, load_vocabulary
 from tidyledger.llm.decontamination import find_leaks
 from tidyledger.llm.jobs import read_table, vocabulary_path
-from tidyledger.llm.language import UNKNOWN, fit, identify
+from tidyledger.llm.language import LEAST_FIT, fit, identify
 from tidyledger.llm.near_duplicates import near_duplicates
 from tidyledger.llm.personal_data import masked
 from tidyledger.llm.work import sent_if_small, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language: those that are null or have no letter."""
-    found = identify(docs, fit(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drop documents in none of the languages that ``lang`` names, and fill in ``lang`` where it is null.
+
+    Texts that are null or have no letter go too.  Where no document has a language, there
+    is nothing to learn from, and all texts with letters stay.
+    """
+    model = fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model).where(F.col("lang_fit") >= LEAST_FIT)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
