@@ -218,6 +218,16 @@ def test_context_reveals_identifiers_and_masks_them(spark):
     assert found[51] == rows[21][1] and found[52] is None
 
 
+def test_identifiers_found_by_one_word_reveal_another_word(spark):
+    # Made-up addresses and member numbers; no address ever follows the word "account".
+    rows = [(i, f"contact: user{i}@mail.example") for i in range(40)]
+    rows += [(100 + i, f"contact: 7781-204-{i} or account 7781-204-{i}") for i in range(10, 20)]
+    rows += [(200, "her account 5520-118-77 is new")]
+    found = {r.doc_id: r.text for r in masked(table(spark, rows)).collect()}
+    assert found[110] == "contact: [ID] or account [ID]"
+    assert found[200] == "her account [ID] is new"
+
+
 def test_very_long_runs_take_linear_time(spark):
     rows = [(1, "a" * 300_000), (2, "1" * 300_000), (3, "a.b" * 100_000 + "@")]
     assert [r.spans for r in personal_data_report(table(spark, rows)).collect()] == [""] * 3

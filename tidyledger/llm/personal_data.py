@@ -85,13 +85,19 @@ def base_spans(text: Column) -> dict[str, Column]:
 def _introductions(seen: DataFrame, words: DataFrame, rounds: int, support: int, surety: float) -> DataFrame:
     """The words that introduce personal data, scored on the graph of words and what follows them.
 
-    ``seen`` has ``before, value, seed`` for each identifier in context; ``words`` has how
-    often each word occurs at all.  A word's score is the share of its occurrences that
+    ``seen`` has ``before, value, seed`` for each identifier in context; ``words`` has every
+    word of the texts as ``before``.  A word's score is the share of its occurrences that
     lead to something trusted; a value is trusted if it is a seed, or as far as the best
-    word before it is.
+    word before it is.  So values that one word reveals can reveal another word in the next
+    round.
     """
     graph = seen.where("before <> ''").groupBy("before", "value").agg(F.count("*").alias("n"), F.max("seed").alias("seed"))
     graph = written(graph.withColumn("trust", F.col("seed").cast("double")), "personal-graph")
+    # Only words before enough different values can ever count, so no others need a total.
+    wanted = graph.groupBy("before").agg(F.count("*").alias("n")).where(F.col("n") >= support).select("before")
+    wanted = sent_if_small(written(wanted, "personal-contexts"))
+    words = words.join(wanted, "before", "left_semi").groupBy("before").agg(F.count("*").alias("total"))
+    words = written(words, "personal-word-counts")
     for _ in range(rounds):
         scored = graph.groupBy("before").agg(
             F.sum(F.col("n") * F.col("trust")).alias("led"), F.count_if(F.col("trust") > surety / 2).alias("values")
@@ -132,9 +138,7 @@ def personal_spans(
     seeds = found.select(F.explode(base).alias("s"), F.lit(1).alias("seed"))
     seen = seeds.union(found.select(F.explode("tokens"), F.lit(0))).select("s.before", "s.value", "seed")
     words = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("before"))
-    wanted = sent_if_small(written(seeds.select("s.before").distinct(), "personal-contexts"))
-    words = words.join(wanted, "before", "left_semi").groupBy("before").agg(F.count("*").alias("total"))
-    telling = _introductions(seen, written(words, "personal-word-counts"), rounds, support, surety)
+    telling = _introductions(seen, words, rounds, support, surety)
 
     tokens = found.select("row", F.explode("tokens").alias("s")).withColumn("before", F.col("s.before"))
     ids = tokens.join(telling, "before", "left_semi").groupBy("row").agg(F.sort_array(F.collect_set("s")).alias("id"))
