@@ -162,6 +162,14 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     assert all(r.leaks == [] for r in find_leaks(table(spark, rows), items.limit(0)).collect())
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    rows = [(1, "Q: Who wrote\nHamlet? A: He did."), (2, "Who wrote Hamlets"), (3, "who wrote hamlet"), (4, "? 東京は首都です")]
+    items = [(1, "Who wrote Hamlet"), (2, "?"), (3, "首都"), (4, "rote ham")]
+    found = find_leaks(table(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    leaks = {r.doc_id: [tuple(x) for x in r.leaks] for r in found}
+    assert leaks == {1: [(1, 0, 3, 19)], 2: [], 3: [(1, 0, 0, 16)], 4: [(3, 0, 5, 7)]}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(6)
     common = {"xx": "the of and to in is was for".split(), "yy": "der die und ist von nicht mit".split(), "zz": "que de la el los por una".split()}

@@ -3,11 +3,13 @@
 An item may differ from its copy by a budget of edits in proportion to its length.  Cut
 into one piece more than the budget, at least one piece of a copy is untouched, so an
 exact search for all pieces at once finds every place worth a look.  There, the edit
-distance is computed with bit-parallel arithmetic, a whole column at a time.
+distance is computed with bit-parallel arithmetic, a whole column at a time.  Short items
+allow no edits and count only as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -20,6 +22,8 @@ from tidyledger.llm.arrow_text import portions
 
 # Items are searched in groups of at most about so many characters; a group goes to every task.
 GROUP_CHARS = 1 << 20
+# Two of these side by side belong to one word; scripts without blanks between words are left out.
+IN_WORD = re.compile(r"[^\W_\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff]{2}")
 
 
 def plain(text: str) -> str:
@@ -54,11 +58,19 @@ def nearest(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
+    return not any(at and IN_WORD.match(text, at - 1, at + 1) for at in (start, end))
+
+
 class Search:
-    """All pieces of a group of items in one automaton."""
+    """All pieces of a group of items in one automaton; items under ``least_chars`` are one piece each."""
 
-    def __init__(self, items: list[tuple], chars_per_edit: int):
-        self.items = [(item, plain(text), len(text) // chars_per_edit) for item, text in items]
+    def __init__(self, items: list[tuple], chars_per_edit: int, least_chars: int):
+        self.least_chars = least_chars
+        self.items = [
+            (item, plain(text), len(text) // chars_per_edit if len(text) >= least_chars else 0) for item, text in items
+        ]
         places = defaultdict(list)
         for i, (_, text, budget) in enumerate(self.items):
             bounds = [len(text) * j // (budget + 1) for j in range(budget + 2)]
@@ -72,10 +84,15 @@ class Search:
     def leaks(self, text: str) -> list[dict]:
         text = plain(text)
         regions: dict[int, list[list[int]]] = defaultdict(list)
+        short: dict[int, int] = {}
         for last, (length, owners) in self.automaton.iter(text):
             for i, offset in owners:
                 _, item, budget = self.items[i]
                 start = last + 1 - length - offset
+                if len(item) < self.least_chars:
+                    if i not in short and whole_words(text, start, last + 1):
+                        short[i] = start
+                    continue
                 low, high = max(0, start - budget), min(len(text), start + len(item) + budget)
                 if high - low < len(item) - budget:
                     continue
@@ -83,7 +100,10 @@ class Search:
                     regions[i][-1][1] = max(high, regions[i][-1][1])
                 else:
                     regions[i].append([low, high])
-        found = []
+        found = [
+            {"item_id": self.items[i][0], "distance": 0, "start": start, "end": start + len(self.items[i][1])}
+            for i, start in short.items()
+        ]
         for i, places in regions.items():
             name, item, budget = self.items[i]
             for low, high in places:
@@ -96,9 +116,9 @@ class Search:
 
 
 def _item_groups(items: DataFrame, id_col: str, text_col: str, least_chars: int) -> Iterator[list[tuple]]:
-    """The distinct items long enough to prove a leak, in groups of bounded size."""
+    """The distinct items, in groups of bounded size; short ones need a letter or digit."""
     rows = items.select(F.col(id_col).cast("long").alias("id"), F.trim(text_col).alias("text")).distinct()
-    rows = rows.where(F.char_length("text") >= least_chars)
+    rows = rows.where((F.char_length("text") >= least_chars) | F.col("text").rlike(r"[\p{L}\p{N}]"))
     chars = rows.agg(F.sum(F.char_length("text"))).first()[0] or 0
     groups = chars // GROUP_CHARS + 1
     for g in range(groups if chars else 0):
@@ -121,8 +141,8 @@ def find_leaks(
     An item counts when some part of the text, case and kind of white space aside, differs
     from it by at most one edit for every ``chars_per_edit`` characters.  Each item is
     reported once, at its first place, by code points with the end exclusive.  Items
-    shorter than ``least_chars`` are left out, since clean texts contain such phrases.  A
-    null or empty text, or no items, gives an empty array.  A column named like ``output``
+    shorter than ``least_chars`` must occur without an edit and as whole words, and those
+    of them without a letter or digit are left out.  A null or empty text, or no items, gives an empty array.  A column named like ``output``
     is replaced.
     """
     kept = [c for c in docs.columns if c != output]
@@ -136,7 +156,7 @@ def find_leaks(
         shared = docs.sparkSession.sparkContext.broadcast(group)
 
         def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            search = Search(shared.value, chars_per_edit)
+            search = Search(shared.value, chars_per_edit, least_chars)
             for batch in portions(batches, text_col):
                 texts, before = batch.column(text_col).to_pylist(), batch.column(output).to_pylist()
                 leaks = pa.array([old + (search.leaks(t) if t else []) for old, t in zip(before, texts)], arrow)
