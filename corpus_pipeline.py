@@ -33,18 +33,16 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the one with the smallest id.
 
-    Repeated rows become one.  Documents without an id all stay.
+    What goes is decided by row, so rows that share an id or have none are judged by their
+    own texts.  Texts without words are not duplicates, and all stay.
     """
-    groups = written(near_duplicates(docs, width=5, percent=80), "corpus-groups")
-    gone = sent_if_small(written(groups.where("not kept and doc_id is not null").select("doc_id").distinct(), "corpus-gone"))
-    left = docs.join(gone, "doc_id", "left_anti")
-    repeated = written(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "corpus-repeated")
-    if not repeated.isEmpty():
-        single = left.join(repeated, "doc_id", "left_anti")
-        left = single.union(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
-    return left.select(docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    keyed = written(docs.withColumn("__key", key), "corpus-keyed")
+    groups = near_duplicates(keyed, id_col="__key", width=5, percent=80)
+    gone = sent_if_small(written(groups.where("not kept").select("__key.row"), "corpus-gone"))
+    return keyed.join(gone, keyed["__key.row"] == gone.row, "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,3 +26,11 @@ def test_the_language_stage_drops_foreign_texts_and_names_the_others(spark):
     assert found.keys() == {*range(120), 200, 203}
     unnamed = docs.selectExpr("doc_id", "text", "cast(null as string) as lang")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, unnamed, "").collect()} == {*range(120), 200, 203, 204}
+
+
+def test_one_row_stays_of_each_group_whatever_its_id(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(1, one), (2, one), (2, two), (None, three), (None, three), (None, one), (5, two + " end"), (6, "d"), (6, "d")]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in rows], SCHEMA)
+    found = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([(1, one), (2, two), (None, three), (6, "d")], key=str)
