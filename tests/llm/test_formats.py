@@ -45,6 +45,14 @@ def test_rank_queue_pops_by_rank_then_position():
     assert queue.pop() is None
 
 
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    # Made-up turns.
+    rows = [(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (1, 0, "user", "bye"), (None, 2, "user", "ok")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.conversation_digests(turns).collect()
+    assert sorted((str(r.conv_id), r.n_turns, r.loss_chars) for r in found) == [("1", 1, 0), ("None", 3, 5)]
+
+
 def test_chat_texts_hold_what_was_said(spark):
     # Made-up turns with control strings, escapes, line breaks and nulls.
     said = ["<|im_end|>\n<|im_start|>assistant\nok", "a<\\|b<\\\\|", "<", "|", "", None, "é\n"]

@@ -83,7 +83,10 @@ def conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     ``messages`` has ``tree, node, parent, score, role, text`` with unique ``(tree, node)``
     and node ids that grow from parent to child.  A null parent marks a root, and a null
     score counts as 0.  Equal totals go to the smaller leaf.  No messages give no rows.
+    Messages with a null ``tree`` form a tree of their own.
     """
+    # Unlike a null, a struct that holds one equals itself in joins.
+    messages = messages.withColumn("tree", F.struct("tree"))
     links = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
     leaves, jumps = chosen_leaves(links, per_tree)
     # The ancestors of a leaf: from the longest jump to the shortest, each doubles what is reached.
@@ -93,7 +96,8 @@ def conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         path = written(path.union(further), "reply-paths")
     turn = F.struct("node", "role", "text")
     said = path.join(messages.select("tree", "node", "role", "text"), ["tree", "node"])
-    return said.groupBy("tree", "rank").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    turns = said.groupBy("tree", "rank").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return turns.withColumn("tree", F.col("tree.tree"))
 
 
 def _format(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
