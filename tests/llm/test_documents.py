@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidyledger.llm import work
-from tidyledger.llm.decontamination import find_leaks, nearest
+from tidyledger.llm.decontamination import Search, find_leaks, nearest
 from tidyledger.llm.language import fit, identify
 from tidyledger.llm.near_duplicates import near_duplicates
 from tidyledger.llm.personal_data import masked, personal_data_report
@@ -162,6 +162,15 @@ def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     assert all(r.leaks == [] for r in find_leaks(table(spark, rows), items.limit(0)).collect())
 
 
+def test_a_leak_is_found_where_its_item_repeats_a_piece():
+    rng = random.Random(9)
+    item = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=96))
+    item = item[:27] + item[13:27] + item[41:]
+    changed = item[:5] + "#" + item[6:20] + "#" + item[21:]
+    found = Search([(7, item)], chars_per_edit=16, least_chars=48).leaks("0" * 50 + changed + "0" * 50)
+    assert found == [{"item_id": 7, "distance": 2, "start": 50, "end": 146}]
+
+
 def test_short_items_are_found_as_whole_words(spark):
     rows = [(1, "Q: Who wrote\nHamlet? A: He did."), (2, "Who wrote Hamlets"), (3, "who wrote hamlet"), (4, "? 東京は首都です")]
     items = [(1, "Who wrote Hamlet"), (2, "?"), (3, "首都"), (4, "rote ham")]

@@ -63,6 +63,17 @@ def whole_words(text: str, start: int, end: int) -> bool:
     return not any(at and IN_WORD.match(text, at - 1, at + 1) for at in (start, end))
 
 
+def _merged(regions: list[list[int]], shared: int) -> list[list[int]]:
+    """The regions in order, those with ``shared`` characters in common as one."""
+    out: list[list[int]] = []
+    for low, high in sorted(regions):
+        if out and low + shared <= out[-1][1]:
+            out[-1][1] = max(high, out[-1][1])
+        else:
+            out.append([low, high])
+    return out
+
+
 class Search:
     """All pieces of a group of items in one automaton; items under ``least_chars`` are one piece each."""
 
@@ -96,8 +107,9 @@ class Search:
                 low, high = max(0, start - budget), min(len(text), start + len(item) + budget)
                 if high - low < len(item) - budget:
                     continue
-                if regions[i] and low <= regions[i][-1][1] - len(item) + budget:
-                    regions[i][-1][1] = max(high, regions[i][-1][1])
+                near = len(item) - budget
+                if regions[i] and low + near <= regions[i][-1][1] and regions[i][-1][0] + near <= high:
+                    regions[i][-1] = [min(low, regions[i][-1][0]), max(high, regions[i][-1][1])]
                 else:
                     regions[i].append([low, high])
         found = [
@@ -106,7 +118,7 @@ class Search:
         ]
         for i, places in regions.items():
             name, item, budget = self.items[i]
-            for low, high in places:
+            for low, high in _merged(places, len(item) - budget):
                 distance, end = nearest(item, text[low:high])
                 if distance <= budget:
                     _, back = nearest(item[::-1], text[low : low + end][::-1])
