@@ -105,6 +105,18 @@ def test_repeated_passages_match_all_substrings(spark, length):
     assert sorted((r.doc_id, r.n_bytes, bytes(r.kept_bytes), r.n_removed, r.n_spans) for r in found) == without_repeats(rows, length)
 
 
+def test_passages_that_differ_only_in_the_middle_are_not_repeated(spark):
+    rng = random.Random(10)
+    rows = []
+    for _ in range(20):
+        text = "".join(rng.choices("abcdefgh", k=70))
+        for middle in "xy":
+            own = text[:34] + middle + text[35:]
+            rows += [own, "." + own[1:], own[:-1] + "."]
+    found = remove_repeated(table(spark, enumerate(rows)), length=70).collect()
+    assert len(found) == 120 and sum(r.n_removed for r in found) == 0
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rows = [(i, "same" if i % 3 == 0 else f"pair {i // 2}" if i % 5 else None) for i in range(403)] + [(1, "again")]
     found = balanced_shards(table(spark, rows), shards=8).collect()

@@ -76,8 +76,11 @@ class Digits:
         return out
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The hashes of substrings of one to two steps: those at both of their ends cover them."""
-        return mix(mix(self.base[starts]) + self.base[ends - self.step] * np.uint64(3) + (ends - starts).astype(np.uint64))
+        """The hashes of substrings of one to three steps: those at both of their ends, and one between, cover them."""
+        both = mix(mix(self.base[starts]) + self.base[ends - self.step] * np.uint64(3) + (ends - starts).astype(np.uint64))
+        long = np.flatnonzero(ends - starts > 2 * self.step)
+        both[long] = mix(both[long] + self.base[starts[long] + self.step] * np.uint64(5))
+        return both
 
     def anchors(self) -> np.ndarray:
         wanted = _sliding(self.least[::-1], self.reach, np.maximum, np.uint64(0))[::-1]
