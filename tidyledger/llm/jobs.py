@@ -17,6 +17,7 @@ from tidyledger.llm.near_duplicates import near_duplicates
 from tidyledger.llm.personal_data import personal_data_report
 from tidyledger.llm.repeated_passages import remove_repeated
 from tidyledger.llm.sharding import balanced_shards
+from tidyledger.llm.similar_sets import similar_sets
 from tidyledger.llm.vector_search import quantized, top_k
 from tidyledger.llm.warc import archived_pages, write_archive
 from tidyledger.session import new_work_path
@@ -57,6 +58,11 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"), width=4)
 
 
+def document_similar_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are 90 % alike."""
+    return similar_sets(read_table(spark, folder, "documents"))
+
+
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that occur again."""
     cut = remove_repeated(read_table(spark, folder, "documents"))

@@ -55,3 +55,18 @@ def components(edges: DataFrame, name: str = "components") -> DataFrame:
 def sent_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
     """``df``, a narrow table from ``written``, marked to go to every task if it has at most ``rows`` rows."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def joined_to_few(left: DataFrame, right: DataFrame, on: list[str], copies: str, total: int) -> DataFrame:
+    """Left join with a table of one row per key, where one key may have a large part of ``left``.
+
+    Column ``copies`` of ``right`` tells how many rows of ``left`` have the key, of ``total``.
+    Keys with more than a ten-thousandth of them go to every task, at most 10,000 rows, so
+    that no task gets all rows of such a key.
+    """
+    many = F.col(copies) > max(1000, total // 10_000)
+    new = [c for c in right.columns if c not in (*on, copies)]
+    busy = F.broadcast(right.where(many).drop(copies).withColumn("__busy", F.lit(True)))
+    met = left.join(busy, on, "left")
+    rest = met.where("__busy is null").drop("__busy", *new).join(right.where(~many).drop(copies), on, "left")
+    return rest.unionByName(met.where("__busy").drop("__busy"))
