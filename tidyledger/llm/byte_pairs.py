@@ -134,7 +134,7 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
 _parts: dict[bytes, PartIds] = {}
 
 
-def _part_ids(content: bytes) -> PartIds:
+def part_ids(content: bytes) -> PartIds:
     """One table of parts per Python worker and vocabulary, kept between tasks."""
     name = hashlib.sha256(content).digest()
     if name not in _parts:
@@ -176,7 +176,7 @@ def encode(
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def convert():
-        parts, split = _part_ids(shared.value), regex.compile(pattern).findall
+        parts, split = part_ids(shared.value), regex.compile(pattern).findall
 
         def make(texts: pa.Array) -> pa.Array:
             packed = [b"".join(map(parts.__getitem__, split(t))) if t else b"" for t in texts.to_pylist()]
@@ -196,7 +196,7 @@ def decode(df: DataFrame, vocabulary: bytes, ids_col: str = "token_ids", output:
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def convert():
-        tokens = {rank: token for token, rank in _part_ids(shared.value).ranks.items()}
+        tokens = {rank: token for token, rank in part_ids(shared.value).ranks.items()}
 
         def make(ids: pa.Array) -> pa.Array:
             rows = (ids[i].values for i in range(len(ids)))

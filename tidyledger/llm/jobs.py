@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyledger.llm.alignment import aligned_tokens
 from tidyledger.llm.byte_pairs import load_vocabulary, token_digests
 from tidyledger.llm.decontamination import find_leaks
 from tidyledger.llm.language import fit, identify
@@ -27,9 +28,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """The rank file in the tokenizer folder, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A vocabulary file in the tokenizer folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +44,13 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_digests(read_table(spark, folder, "documents"), load_vocabulary(vocabulary_path()))
 
 
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies correspond in each document, with digests of the groups."""
+    ranks, pieces = (load_vocabulary(vocabulary_path(name=n)) for n in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
+    aligned = aligned_tokens(read_table(spark, folder, "documents"), ranks, pieces, digests=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in eight shards of equal row counts, equal texts together."""
     return balanced_shards(read_table(spark, folder, "documents"))
