@@ -261,3 +261,19 @@ def test_very_long_runs_take_linear_time(spark):
     rows = [(1, "a" * 300_000), (2, "1" * 300_000), (3, "a.b" * 100_000 + "@")]
     assert [r.spans for r in personal_data_report(table(spark, rows)).collect()] == [""] * 3
     assert near_duplicates(table(spark, rows)).where(F.col("kept")).count() == 3
+
+
+def test_text_with_very_many_addresses(spark):
+    """Time grows with the number of matches, not its square; the addresses are made up."""
+    text = " ".join(f"ü 10.{i // 65536}.{i // 256 % 256}.{i % 256}" for i in range(30_000))
+    docs = table(spark, [(1, text)])
+    (row,) = personal_data_report(docs).collect()
+    assert row.n_ip == 30_000
+    assert masked(docs).first().text == " ".join(["ü [IP]"] * 30_000)
+
+
+def test_passages_repeated_thousands_of_times_in_one_text(spark):
+    """The text is made up; its repeats overlap, and only the first and last bytes occur once."""
+    text = "begin" + "the same line again and again\n" * 20_000 + "end"
+    (row,) = remove_repeated(table(spark, [(1, text)])).collect()
+    assert (bytes(row.kept_bytes), row.n_spans) == (b"beginend", 1)

@@ -11,7 +11,8 @@ small:
 * The second digit spans all passages of an anchor.  Where it is repeated, all of them are.
   Single suffixes are told apart, by a third digit, only where repeated text begins or ends.
 
-Digits are 64-bit hashes, doubled in length like the ranks of a suffix array.
+Digits are hashes, doubled in length like the ranks of a suffix array.  Wherever two passages
+count as equal, at least 96 bits agree.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyledger.llm.arrow_text import joined_bytes, portions
 from tidyledger.llm.shingles import constants, mix
 from tidyledger.llm.work import sent_if_small, written
 
+# Rows are known by two hashes of id and text, of 64 and 32 bits.
+ROW = ["row", "side"]
 # Bytes of text that are hashed at once; their hashes fit into a CPU's cache.
 PORTION = 256 << 10
 _NONE = np.uint64(2**64 - 1)
@@ -48,7 +51,7 @@ class Digits:
 
     def __init__(self, raw: np.ndarray, offsets: np.ndarray, length: int):
         self.length = length
-        self.gram = length * 4 // 5
+        self.gram = length * 2 // 3
         self.reach = length - self.gram  # how far into a passage its anchor lies at most
         sizes = np.diff(offsets)
         self.begins, self.ends = np.repeat(offsets[:-1], sizes), np.repeat(offsets[1:], sizes)
@@ -76,10 +79,11 @@ class Digits:
         return out
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The hashes of substrings of one to three steps: those at both of their ends, and one between, cover them."""
+        """The hashes of substrings of one to four steps: those at both of their ends, and up to two between, cover them."""
         both = mix(mix(self.base[starts]) + self.base[ends - self.step] * np.uint64(3) + (ends - starts).astype(np.uint64))
-        long = np.flatnonzero(ends - starts > 2 * self.step)
-        both[long] = mix(both[long] + self.base[starts[long] + self.step] * np.uint64(5))
+        for steps in (1, 2):
+            long = np.flatnonzero(ends - starts > (steps + 1) * self.step)
+            both[long] = mix(both[long] + self.base[starts[long] + steps * self.step] * np.uint64(5))
         return both
 
     def anchors(self) -> np.ndarray:
@@ -105,12 +109,12 @@ def _anchor_rows(length: int):
             owner = np.searchsorted(offsets, at, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("row").take(pa.array(owner)),
+                    *(batch.column(c).take(pa.array(owner)) for c in ROW),
                     pa.array((at - offsets[owner]).astype(np.int32)),
                     pa.array(digits.order[at].view(np.int64)),
                     pa.array(second.view(np.int64)),
                 ],
-                ["row", "place", "first", "second"],
+                [*ROW, "place", "first", "second"],
             )
 
     return run
@@ -131,42 +135,53 @@ def _suffix_rows(length: int):
             owner = np.searchsorted(offsets, starts, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("row").take(pa.array(owner)),
+                    *(batch.column(c).take(pa.array(owner)) for c in ROW),
                     pa.array((starts - offsets[owner]).astype(np.int32)),
                     pa.array(digits.between(starts, starts + length).view(np.int64)),
+                    pa.array((digits.least[starts] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                 ],
-                ["row", "place", "whole"],
+                [*ROW, "place", "whole", "anchor"],
             )
 
     return run
 
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
-    """Where passages of ``length`` bytes that occur again lie: ``(row, spans)``, spans as ``start, end``.
+    """Where passages of ``length`` bytes that occur again lie: ``(row, side, spans)``, spans as ``start, end``.
 
-    ``rows`` has ``row, text``, where rows with the same number have the same text.
+    ``rows`` has ``row, side, text``, where rows with the same two numbers have the same
+    text.  Spans are in order and do not touch.
     """
-    anchors = rows.mapInArrow(_anchor_rows(length), "row long, place int, first long, second long")
+    anchors = rows.mapInArrow(_anchor_rows(length), "row long, side int, place int, first long, second long")
     anchors = written(anchors, "passage-anchors")
+    # Most anchors are alone in their first digit and done.
+    firsts = anchors.groupBy("first").agg(F.count("*").alias("n")).where("n > 1").select("first")
+    anchors = written(anchors.join(firsts.hint("merge"), "first"), "passage-equal")
     seconds = anchors.groupBy("first", "second").agg(F.count("*").alias("n"))
-    firsts = seconds.groupBy("first").agg(F.sum("n").alias("all"), F.min("n").alias("fewest")).where(F.col("all") > 1)
-    seconds = written(seconds.join(firsts.drop("all"), "first"), "passage-groups")
-    equal = written(anchors.join(seconds, ["first", "second"]), "passage-equal")
+    fewest = seconds.groupBy("first").agg(F.min("n").alias("fewest"))
+    seconds = written(seconds.join(fewest, "first"), "passage-groups")
+    equal = written(anchors.join(seconds, ["first", "second"]), "passage-counted")
 
-    reach = length - length * 4 // 5
+    reach = length - length * 2 // 3
     around = equal.where("n > 1").select(
-        "row", F.greatest(F.col("place") - reach, F.lit(0)).alias("start"), (F.col("place") + length).alias("end")
+        *ROW, F.greatest(F.col("place") - reach, F.lit(0)).alias("start"), (F.col("place") + length).alias("end")
     )
     # Anchors alone in their second digit are open, and one of each other group stands against them.
-    alone = equal.where("n = 1").select("row", "place")
-    others = equal.where("n > 1 and fewest = 1").groupBy("first", "second").agg(F.min(F.struct("row", "place")).alias("one"))
-    open_ = alone.union(others.select("one.*")).groupBy("row").agg(F.collect_set("place").alias("places"))
+    alone = equal.where("n = 1").select(*ROW, "place")
+    others = equal.where("n > 1 and fewest = 1").groupBy("first", "second").agg(F.min(F.struct(*ROW, "place")).alias("one"))
+    open_ = alone.union(others.select("one.*")).groupBy(*ROW).agg(F.collect_set("place").alias("places"))
     open_ = sent_if_small(written(open_, "passage-open"))
-    suffixes = rows.join(open_, "row").mapInArrow(_suffix_rows(length), "row long, place int, whole long")
+    suffixes = rows.join(open_, ROW).mapInArrow(_suffix_rows(length), "row long, side int, place int, whole long, anchor int")
     suffixes = written(suffixes, "passage-suffixes")
-    again = suffixes.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole")
-    single = suffixes.join(again, "whole").select("row", F.col("place").alias("start"), (F.col("place") + length).alias("end"))
-    return around.union(single).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    again = suffixes.groupBy("whole", "anchor").agg(F.count("*").alias("n")).where("n > 1").select("whole", "anchor")
+    single = suffixes.join(again.hint("merge"), ["whole", "anchor"]).select(*ROW, F.col("place").alias("start"), (F.col("place") + length).alias("end"))
+
+    in_text = Window.partitionBy(*ROW).orderBy("start")
+    earlier = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = around.union(single).withColumn("apart", F.coalesce(F.col("start") > earlier, F.lit(True)).cast("int"))
+    runs = runs.withColumn("run", F.sum("apart").over(in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = runs.groupBy(*ROW, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return runs.groupBy(*ROW).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _without_spans(kept: list[str], text_col: str):
@@ -174,17 +189,13 @@ def _without_spans(kept: list[str], text_col: str):
         for batch in portions(batches, text_col):
             texts, removed, spans = [], [], []
             for text, own in zip(batch.column(text_col).cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist()):
-                text, parts, at, gone, runs = text or b"", [], 0, 0, 0
-                end = -1
-                for start, stop in sorted((s["start"], min(s["end"], len(text))) for s in own or ()):
-                    if start > end:
-                        parts.append(text[at:start])
-                        runs += 1
-                    gone += max(0, stop - max(start, end))
-                    at = end = max(end, stop)
+                text, parts, at = text or b"", [], 0
+                for span in own or ():
+                    parts.append(text[at : span["start"]])
+                    at = min(span["end"], len(text))
                 texts.append(b"".join([*parts, text[at:]]))
-                removed.append(gone)
-                spans.append(runs)
+                removed.append(len(text) - len(texts[-1]))
+                spans.append(len(parts))
             new = [pa.array(texts, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
             yield pa.RecordBatch.from_arrays(
                 [*map(batch.column, kept), *new], [*kept, "kept_bytes", "n_removed", "n_spans"]
@@ -205,10 +216,11 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if length < 20:
         raise ValueError("passages need 20 bytes at least")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("row", F.xxhash64("id", "text"))
-    long = rows.where(F.octet_length("text") >= length).select("row", "text")
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    rows = rows.withColumns({"row": F.xxhash64("id", "text"), "side": F.hash("text", "id")})
+    long = rows.where(F.octet_length("text") >= length).select(*ROW, "text")
     spans = sent_if_small(written(repeated_spans(long, length), "passage-spans"))
     kind = docs.schema[id_col].dataType.simpleString()
-    cut = rows.join(spans, "row", "left").withColumn("n_bytes", F.octet_length("text").cast("long"))
+    cut = rows.join(spans, ROW, "left").withColumn("n_bytes", F.octet_length("text").cast("long"))
     schema = f"id {kind}, n_bytes long, kept_bytes binary, n_removed long, n_spans long"
     return cut.mapInArrow(_without_spans(["id", "n_bytes"], "text"), schema).withColumnRenamed("id", id_col)

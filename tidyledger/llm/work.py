@@ -52,9 +52,10 @@ def components(edges: DataFrame, name: str = "components") -> DataFrame:
             return labels
 
 
-def sent_if_small(df: DataFrame, rows: int = 200_000) -> DataFrame:
-    """``df``, a narrow table from ``written``, marked to go to every task if it has at most ``rows`` rows."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def sent_if_small(df: DataFrame, limit: int = 32 << 20) -> DataFrame:
+    """``df``, a table from ``written``, marked to go to every task if its rows take at most ``limit`` bytes as text."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))).cast("long")).alias("bytes")).first().bytes
+    return F.broadcast(df) if (size or 0) <= limit else df
 
 
 def joined_to_few(left: DataFrame, right: DataFrame, on: list[str], copies: str, total: int) -> DataFrame:
