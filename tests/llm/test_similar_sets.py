@@ -65,3 +65,10 @@ def test_odd_rows_and_columns(spark):
     got = sorted(map(tuple, similar_sets(docs).collect()), key=str)
     assert got == sorted([(1, 2, 1), (1, 2, 1), (None, 2, 1), (None, 0, None), (3, 2, 1)], key=str)
     assert similar_sets(docs.limit(0)).collect() == []
+
+
+def test_rows_without_id_link_others(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(words), " ".join([*words[:97], "x"]), " ".join([*words[:92], "x"])]
+    docs = spark.createDataFrame(list(zip([7, None, 5], texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar_sets(docs).collect()} == {7: 5, None: 5, 5: 5}

@@ -112,8 +112,8 @@ def _sized(width: int, cut: Cut):
             levels = np.searchsorted(cut.limits(), counts)
             probes = [int(cut.keys(s, at, 1)[:1].view(np.int64)[0]) if at else None for s, at in zip(sets, levels.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(counts), pa.array(names, pa.binary()), pa.array(levels.astype(np.int32)), pa.array(probes, pa.int64())],
-                ["id", "size", "node", "level", "probe"],
+                [batch.column("id"), batch.column("mark"), pa.array(counts), pa.array(names, pa.binary()), pa.array(levels.astype(np.int32)), pa.array(probes, pa.int64())],
+                ["id", "mark", "size", "node", "level", "probe"],
             )
 
     return run
@@ -125,13 +125,20 @@ def _keyed(width: int, cut: Cut):
             _, sets, names = _sets(batch, width)
             keys = [cut.all_keys(s) for s in sets]
             flat = np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)
+            short = [name and int.from_bytes(name[:8], "big", signed=True) for name in names]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.binary()), lists(flat, np.array([len(k) for k in keys]))], ["node", "keys"]
+                [pa.array(short, pa.int64()), lists(flat, np.array([len(k) for k in keys]))], ["name", "keys"]
             )
 
     return run
 
 
+def _short_name(node: str):
+    """The first eight bytes of a set's name as a number."""
+    high, low = (F.conv(F.hex(F.substring(node, at, 4)), 16, 10).cast("long") for at in (1, 5))
+    return F.shiftleft(high, 32).bitwiseOR(low)
+
+
 def boundary(sized: DataFrame, cut: Cut) -> int:
     """The class from which on scanning lists costs less than enumerating subsets.
 
@@ -215,39 +222,45 @@ def similar_sets(
     null id is never the smallest, and a group of null ids alone has a null ``component_id``.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = texts.withColumn("mark", F.xxhash64("text"))
     kind, cut = texts.schema["id"].dataType.simpleString(), Cut(percent)
-    sized = written(
-        texts.mapInArrow(_sized(width, cut), f"id {kind}, size long, node binary, level int, probe long"), "similar-sizes"
-    )
+    schema = f"id {kind}, mark long, size long, node binary, level int, probe long"
+    sized = written(texts.mapInArrow(_sized(width, cut), schema), "similar-sizes")
     cut = Cut(percent, boundary(sized, cut))
-
-    keyed = texts.select("text").mapInArrow(_keyed(width, cut), "node binary, keys array<long>").where("node is not null")
-    keyed = keyed.groupBy("node").agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("key"))
+    # One document brings the set of all that have the same.
+    same = sized.where("node is not null").groupBy("node")
+    same = same.agg(F.min("id").alias("least"), F.min(F.struct("id", "mark")).alias("chosen"), F.first("size").alias("size"), F.count("*").alias("copies"))
+    same = written(same, "similar-nodes")
+
+    # Most keys occur once, so keys are counted alone before sets are joined to them.  Short
+    # names of sets do here: two sets with one name would only be compared in vain.
+    keyed = texts.select("text").mapInArrow(_keyed(width, cut), "name long, keys array<long>").where("name is not null")
+    keyed = keyed.groupBy("name").agg(F.first("keys").alias("keys")).select("name", F.explode("keys").alias("key"))
     keyed = written(keyed, "similar-keys")
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
-    near = keyed.join(hubs, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    clusters = components(near, "similar-clusters")
-
-    # One document brings the set of all that have the same; clusters too large for a task are cut into blocks.
-    nodes = clusters.join(sized, "node").groupBy("component", "node").agg(F.min("id").alias("chosen"), F.first("size").alias("size"))
-    nodes = written(nodes.where("chosen is not null"), "similar-nodes")
+    again = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = written(keyed.join(again.hint("merge"), "key"), "similar-shared")
+    hubs = shared.groupBy("key").agg(F.min("name").alias("hub"))
+    near = shared.join(hubs, "key").where("name <> hub").select(F.col("name").alias("a"), F.col("hub").alias("b"))
+    clusters = components(near, "similar-clusters").withColumnRenamed("node", "name")
+
+    # Clusters too large for a task are cut into blocks.
+    nodes = written(same.withColumn("name", _short_name("node")).join(clusters, "name"), "similar-clustered")
     cuts = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("size") / BLOCK_GRAMS)).alias("cuts")
     members = nodes.join(nodes.groupBy("component").agg(cuts), "component")
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("cuts")))
     tiles = (
-        members.join(texts, members.chosen == texts.id)
+        members.join(texts, (members.chosen.mark == texts.mark) & members.chosen.id.eqNullSafe(texts.id))
         .select("component", "node", "text", "block", F.explode(F.expr("sequence(0L, cuts - 1)")).alias("other"))
         .groupBy("component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
     )
     groups = components(tiles.applyInArrow(_links_within(width, percent), "a binary, b binary"), "similar-groups")
 
     # The smallest id of each group; a set without links is a group of all that have it.
-    least = sized.where("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
-    least = least.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = written(least, "similar-labels")
-    tops = least.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("members"))
-    named = joined_to_few(least, tops, ["component"], "members", least.count()).select("node", "component_id", "copies")
-    return joined_to_few(sized.drop("level", "probe"), named, ["node"], "copies", sized.count()).select(
+    same = same.select("node", "least", "copies").join(groups, "node", "left")
+    same = written(same.withColumn("component", F.coalesce("component", "node")), "similar-labels")
+    tops = same.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("members"))
+    named = joined_to_few(same, tops, ["component"], "members", same.count()).select("node", "component_id", "copies")
+    return joined_to_few(sized.select("id", "size", "node"), named, ["node"], "copies", sized.count()).select(
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
         F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
