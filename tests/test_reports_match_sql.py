@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, table_root
-from tidyledger.plans import amounts, cleaning, duplicates, landing, monitoring
+from tidyledger.plans import amounts, cleaning, duplicates, landing, merchants, monitoring
 from tidyledger.sources.tables import read_users
 
 CASES = [
@@ -50,6 +50,8 @@ CASES = [
     (landing.load_transactions_csv, landing.LOAD_TRANSACTIONS_CSV_SQL),
     (landing.load_users_csv, landing.LOAD_USERS_CSV_SQL),
     (landing.landing_quarantine, landing.LANDING_QUARANTINE_SQL),
+    (merchants.merchant_outliers, merchants.MERCHANT_OUTLIERS_SQL),
+    (merchants.merchant_spellings, merchants.MERCHANT_SPELLINGS_SQL),
     (cleaning.clean_transactions, cleaning.CLEAN_TRANSACTIONS_SQL),
     (cleaning.preprocess_basic, cleaning.PREPROCESS_SQL),
     (cleaning.preprocess_cached, cleaning.PREPROCESS_SQL),

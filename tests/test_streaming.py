@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tidyledger.schemas import AUDIT_SCHEMA, LANDING_SCHEMA
 from tidyledger.sources.audit_log import append_audit_event, read_audit_table
-from tidyledger.streaming import alarm, ingest
+from tidyledger.operators.monitoring import removal_metric
+from tidyledger.streaming import alarm, clean, ingest
 
 DAY = dt.datetime(2026, 3, 5)
 
@@ -129,3 +130,38 @@ def test_alarm_output_is_readable_before_any_event(spark, scratch):
     os.makedirs(source)
     alarm.start_removal_alarm(spark, source, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     assert alarm.latest_alarm_rows(spark, f"{scratch}/out").count() == 0
+
+
+# Made up for the test: files of both feeds with a repeated line, a marked copy, a tie and rejected lines.
+LANDED_FILES = {
+    "t1": ["TransactionID,UserID,TransactionAmount,Timestamp,Merchant,Channel", "T1,U1,5,2026-03-01 00:00:00,a,web", "T1,U1,5,2026-03-01 00:00:00,a,web"],
+    "t2": ["DUP_T1,U1,5,2026-03-01 00:00:00,a,web", "T2,U2,,,b,pos", "T3,,1,2026-03-01 00:00:00,b,pos", "too,few"],
+    "t3": ["T0,U1,5,2026-03-01 00:00:00,a,web", "X2,U2,,,b,pos", "T9,U9,1,2026-03-01 00:00:00,b,pos"],
+    "u1": ["UserID;CreditScore;Age", "U1;700;30", "U2;x;1"],
+    "u2": ["U2;600;40", "U2;610;40"],
+}
+
+
+def test_landed_clean_table_in_any_order(spark, scratch):
+    expected = {("t1", 2, "T1", "U1", 700), ("t1", 3, "T1", "U1", 700), ("t3", 2, "X2", "U2", 600), ("t3", 2, "X2", "U2", 610)}
+    for order in (["t1", "t2", "t3", "u1", "u2"], ["u2", "t3", "u1", "t2", "t1"]):
+        work = f"{scratch}/{order[0]}"
+        os.makedirs(f"{work}/source")
+        paths = [f"{work}/{name}" for name in ("source", "store", "audit", "checkpoint")]
+        for i, name in enumerate(order):
+            feed = "transactions" if name[0] == "t" else "users"
+            rows = [(feed, name, n, line, at(i)) for n, line in enumerate(LANDED_FILES[name], 1)]
+            drop_file(spark, rows, LANDING_SCHEMA, paths[0], i)
+            if i in (1, 4):  # stops and starts again
+                clean.start_landed_clean(spark, *paths, buckets=3, max_files_per_trigger=1).awaitTermination()
+        store = clean.LandedCleanStore(spark, paths[1], 3)
+        found = [(r.file_name, r.line_no, r.transaction_id, r.user_id, r.credit_score) for r in store.read().collect()]
+        assert len(found) == 4 and set(found) == expected
+        assert sorted((r.file_name, r.reason) for r in store.quarantine().collect()) == [("t2", "field_count"), ("u1", "bad_number")]
+        logged = removal_metric(read_audit_table(spark, paths[2])).agg(F.sum("removed")).first()[0]
+        assert logged == (4 + 2 * 2) - 4  # joined rows without stored rows
+
+        # The last micro-batch again, as after a failure before it was marked as done.
+        last = spark.createDataFrame(rows, LANDING_SCHEMA)
+        store.merge(last, 4)
+        assert store.read().count() == 4

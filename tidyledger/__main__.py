@@ -27,6 +27,7 @@ from tidyledger.session import build_session
 from tidyledger.sources.dedup_store import merge_batches
 from tidyledger.sources.landing import read_landed_text
 from tidyledger.streaming.alarm import start_removal_alarm
+from tidyledger.streaming.clean import start_landed_clean
 from tidyledger.streaming.ingest import start_audit_ingest, start_landing_ingest
 from tidyledger.streaming.merge import start_batch_merge
 
@@ -34,6 +35,7 @@ from tidyledger.streaming.merge import start_batch_merge
 STREAMS = {
     "alarm": (start_removal_alarm, 1),
     "audit": (start_audit_ingest, 1),
+    "clean": (start_landed_clean, 2),
     "landing": (start_landing_ingest, 2),
     "merge": (start_batch_merge, 1),
 }
@@ -61,6 +63,7 @@ def main(argv=None) -> None:
     clean.add_argument("--audit", required=True, help="audit table to append the removal event to")
     clean.add_argument("--intended", action="store_true", help="drop true outliers, keep one row per key")
     clean.add_argument("--variant", default="basic", choices=sorted(VARIANTS))
+    clean.add_argument("--ranges", type=int, help="amount ranges of the partitioned variants (default: by the number of rows)")
     clean.add_argument("--csv", action="store_true", help="write comma-separated files instead of Parquet")
 
     files = jobs.add_parser("clean-files", help="run the cleaning job from delimited text files to delimited text files")
@@ -101,6 +104,7 @@ def main(argv=None) -> None:
             args.audit,
             intended=args.intended,
             variant=args.variant,
+            ranges=args.ranges,
             output_format="csv" if args.csv else "parquet",
         )
         summary = _cleaning_summary(report)

@@ -34,6 +34,11 @@ def table_profile(tables: dict) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def range_count(rows: int, rows_per_range: int = 2_000_000) -> int:
+    """How many ranges keep a range of a table of ``rows`` rows small enough for a task; three at least."""
+    return max(3, -(-rows // rows_per_range))
+
+
 def range_partition(df: DataFrame, partitions: int = 3, column: str = "amount") -> DataFrame:
     """Rows unchanged, laid out in ``partitions`` partitions of ascending ``column`` ranges.
 

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from tidyledger.operators.dedup import deduplicate, deduplicate_single, key_survivor_stats
 from tidyledger.operators.enrich import enrich_with_users, one_row_per_user, user_multiplicity
-from tidyledger.operators.layout import chronological_sort, table_profile
+from tidyledger.operators.layout import chronological_sort, range_count, table_profile
 from tidyledger.operators.monitoring import REMOVAL_GROUP, REMOVAL_STREAM
 from tidyledger.operators.statistics import normalization_check as z_check
 from tidyledger.plans.amounts import AS_CODED_FILTER_CTE, QUARTILES_CTE
-from tidyledger.plans.preprocess import PreprocessResult, preprocess_variant
+from tidyledger.plans.preprocess import VARIANTS, PreprocessResult, preprocess_variant
 from tidyledger.schemas import CLEAN_LANDED_SCHEMA, CLEAN_SCHEMA, LANDED_TXN_SCHEMA, LANDED_USERS_SCHEMA, TXN_SCHEMA, USERS_SCHEMA
 from tidyledger.session import new_work_path
 from tidyledger.sources import landing
@@ -205,11 +205,16 @@ def clean_tables(
     *,
     intended: bool = False,
     variant: str = "basic",
+    ranges: int | None = None,
     output_format: str = "parquet",
     log_group: str = REMOVAL_GROUP,
     log_stream: str = REMOVAL_STREAM,
 ) -> CleaningReport:
-    """Clean ``txn`` and write the rows to ``output_path`` as ``parquet`` or headerless ``csv``."""
+    """Clean ``txn`` and write the rows to ``output_path`` as ``parquet`` or headerless ``csv``.
+
+    ``ranges`` is the number of amount ranges for the variants that lay rows out by amount;
+    without it, the number of rows decides, so that a large job keeps all its tasks busy.
+    """
     if output_format not in ("parquet", "csv"):
         raise ValueError(f"unknown output format {output_format!r}")
     profile = [r.asDict() for r in table_profile({"txn": txn, "txn_users": users}).collect()]
@@ -217,7 +222,11 @@ def clean_tables(
         log.info("input %(table_name)s: %(row_count)d rows; column %(position)d %(column_name)s %(data_type)s", row)
 
     outliers = "drop" if intended else "as_coded"
-    with preprocess_variant(txn, users, variant, outliers=outliers) as pre:
+    layout = {}
+    if "range_partitions" in VARIANTS[variant]:
+        rows = next(r["row_count"] for r in profile if r["table_name"] == "txn")
+        layout = {"range_partitions": ranges or range_count(rows)}
+    with preprocess_variant(txn, users, variant, outliers=outliers, **layout) as pre:
         # The clean rows are counted while they are written, not by another pass.
         written = Observation("clean_rows")
         clean = clean_frame(pre, intended).observe(written, F.count(F.lit(1)).alias("rows"))
