@@ -67,9 +67,7 @@ def text_key(text: Column | str) -> Column:
 def _matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern``: where they start and end, what they are, and the word before them."""
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("0"), found.alias("1"))
-    before = _running(F.transform(pairs, lambda p: F.char_length(p["0"]) + F.char_length(p["1"])), lambda a, b: a + b)
 
     def span(pair: Column) -> Column:
         start = pair["before"] + F.char_length(pair["pair"]["0"])
@@ -77,8 +75,11 @@ def _matches(text: Column, pattern: str) -> Column:
         end = start + F.char_length(pair["pair"]["1"])
         return F.struct(start.alias("start"), end.alias("end"), pair["pair"]["1"].alias("value"), word.alias("before"))
 
-    spans = F.transform(F.arrays_zip(pairs.alias("pair"), before.alias("before")), span)
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def all_spans(pairs: Column) -> Column:
+        before = _running(F.transform(pairs, lambda p: F.char_length(p["0"]) + F.char_length(p["1"])), lambda a, b: a + b)
+        return F.transform(F.arrays_zip(pairs.alias("pair"), before.alias("before")), span)
+
+    return F.when(text.rlike(pattern), _once(pairs, all_spans)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _digits(value: Column) -> Column:
