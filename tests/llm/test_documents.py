@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -17,7 +18,7 @@ from tidyledger.llm.language import fit, identify
 from tidyledger.llm.near_duplicates import near_duplicates
 from tidyledger.llm.personal_data import masked, personal_data_report
 from tidyledger.llm.repeated_passages import remove_repeated
-from tidyledger.llm.sharding import balanced_shards
+from tidyledger.llm.sharding import balanced_shards, propagate
 
 SCHEMA = "doc_id long, text string, node int, row int, spans string"
 
@@ -144,6 +145,39 @@ def test_a_frequent_text_fills_a_shard_before_it_opens_the_next(spark):
     assert set(Counter(r.shard for r in found).values()) == {100}
 
 
+def test_each_round_cuts_fewer_links_and_keeps_shards_within_their_room(spark):
+    rng = random.Random(3)
+    started = Counter((unit, rng.randrange(8)) for unit in range(3000) for _ in range(rng.choice([2, 2, 3, 9])))
+    pieces = spark.createDataFrame([(u, s, s, n) for (u, s), n in started.items()], "unit long, start int, shard int, n long")
+    rows = sum(started.values())
+
+    def cut(df):
+        held = defaultdict(Counter)
+        for r in df.collect():
+            held[r.unit][r.shard] += r.n
+        return sum(c.total() ** 2 - sum(n * n for n in c.values()) for c in held.values()) // 2
+
+    sizes = Counter()
+    for (_, s), n in started.items():
+        sizes[s] += n
+    room = [rows // 8 + 50 - sizes[s] for s in range(8)]
+    links = [cut(pieces)]
+    for turn in range(6):
+        pieces, moved = propagate(pieces.select("unit", "start", "shard", "n"), room, turn)
+        links.append(cut(pieces))
+        assert links[-1] < links[-2] or not moved
+    assert links[-1] < links[0] / 50
+    assert min(room) > -0.03 * rows / 8
+    sizes = {r.shard: r.n for r in pieces.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+    assert room == [rows // 8 + 50 - sizes[s] for s in range(8)]
+
+
+def test_shards_report_sizes_and_checksums_of_whole_texts(spark):
+    rows = [(1, "é" * 5000), (2, None), (3, ""), (None, "a b"), (None, "a b")]
+    found = Counter((r.doc_id, r.size, r.text_crc32) for r in balanced_shards(table(spark, rows)).collect())
+    assert found == Counter((i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in rows)
+
+
 def test_shards_of_few_and_no_rows(spark):
     assert balanced_shards(table(spark, [])).collect() == []
     assert sorted(r.shard for r in balanced_shards(table(spark, [(1, "a"), (2, "a"), (None, None)])).collect()) == [0, 1, 2]

@@ -1,11 +1,14 @@
 """Balanced shards of documents by label propagation.
 
 Every document starts in a shard of its own hash.  Documents that are linked (here: have
-equal texts) then move, round by round, to the shard that most of their neighbours are in,
-as far as that shard has room.  Documents without links fill the shards up, so that their
-sizes end at most one row apart.  The few groups that need a large part of a shard move
-first, while there is room for them, and one that no shard can hold fills a shard before it
-opens the next.  Their rows are dealt out by number, so they never meet in one task.
+equal texts) then move, round by round, to the shard that most of their neighbours are in
+at that time.  A shard takes in as many as it has room for or as leave it in the same
+round, so sizes stay even while fewer links are cut.  Documents without links give way, and
+fill the shards up in the end, so that their sizes are at most one row apart.
+
+The few groups that need a large part of a shard are placed first, from their numbers of
+rows, and one that no shard can hold fills a shard before it opens the next.  Their rows
+are dealt out by number, so they never meet in one task.
 """
 
 from __future__ import annotations
@@ -21,13 +24,13 @@ from tidyledger.llm.work import written
 NUMBERED_TOGETHER = 10_000
 
 
-def numbered(df: DataFrame, within: str, key: Column, order: list[str], rows: int, output: str) -> DataFrame:
+def numbered(df: DataFrame, within: str, bucket: Column, order: list[str], output: str) -> DataFrame:
     """Number the rows of each value of ``within`` from 0, without gaps.
 
-    Rows are numbered within hash buckets of ``key``, and each bucket starts where the one
-    before it ends, so no group of rows has to meet in one task.
+    Rows are numbered within each ``bucket``, and each bucket starts where the one before
+    it ends, so no group of rows has to meet in one task.
     """
-    df = df.withColumn("__bucket", F.pmod(F.xxhash64(key), F.lit(rows // NUMBERED_TOGETHER + 1)))
+    df = df.withColumn("__bucket", bucket)
     before = Window.partitionBy(within).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         df.groupBy(within, "__bucket")
@@ -43,6 +46,17 @@ def numbered(df: DataFrame, within: str, key: Column, order: list[str], rows: in
     )
 
 
+def _by_unit(rows: int) -> Column:
+    """Buckets for ``numbered`` that keep each unit's rows in sequence; a unit of many rows has buckets of its own."""
+    many = F.col("n") > NUMBERED_TOGETHER
+    part = F.pmod(F.xxhash64("row"), F.floor(F.col("n") / NUMBERED_TOGETHER) + 1)
+    return F.struct(
+        F.pmod(F.xxhash64("unit"), F.lit(rows // NUMBERED_TOGETHER + 1)).alias("bucket"),
+        F.coalesce(F.when(many, F.col("unit")), F.lit(0)).alias("unit"),
+        F.coalesce(F.when(many, part), F.lit(0)).alias("part"),
+    )
+
+
 def _spread(groups: list[list[int]], room: list[int]) -> list[list[int]]:
     """How many rows of each large group every shard takes.
 
@@ -64,37 +78,86 @@ def _spread(groups: list[list[int]], room: list[int]) -> list[list[int]]:
     return taken
 
 
-def _settle(units: DataFrame, room: list[int], rounds: int) -> DataFrame:
-    """Give units of linked documents, ``(unit, votes)`` with votes per shard, a shard each.
+def _shares(flow: list[list[int]], room: list[int]) -> list[float]:
+    """Which share of those that want to enter each shard may do so.
 
-    In each round every open unit asks for the shard with most of its votes among those
-    with room.  Where more ask than fit, a hash decides who waits for the next round.
+    ``flow[s][t]`` rows want to go from shard s to t.  Shard t takes as many as it has room
+    for, and as many more as leave it in turn.
     """
-    settled = None
-    waiting = units.withColumn("n", F.aggregate("votes", F.lit(0).cast("long"), lambda a, b: a + b))
-    for turn in range(rounds):
-        if max(room) <= 0:
-            break
-        free = F.array(*(F.lit(r > 0) for r in room))
-        wishes = F.transform("votes", lambda v, i: F.when(F.get(free, i), F.struct(v.alias("v"), F.xxhash64("unit", i).alias("h"), i.alias("i"))))
-        asked = written(waiting.withColumn("shard", F.array_max(wishes)["i"]), "shard-wishes")
-        demand = {r.shard: r.n for r in asked.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        if not demand:
-            break
-        fits = F.array(*(F.lit(min(1.0, max(0, r) / max(1, demand.get(i, 0)))) for i, r in enumerate(room)))
-        draw = F.pmod(F.xxhash64("unit", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        chosen = asked.withColumn("fits", draw < F.get(fits, F.col("shard")))
-        done = chosen.where("fits").select("unit", "shard", "n")
-        for row in done.groupBy("shard").agg(F.sum("n").alias("n")).collect():
-            room[row.shard] -= row.n
+    shards = range(len(room))
+    shares = [1.0] * len(room)
+    for _ in range(50):
+        leaving = [sum(flow[s][t] * shares[t] for t in shards) for s in shards]
+        wanted = [sum(flow[s][t] for s in shards) for t in shards]
+        shares = [min(1.0, max(0.0, room[t] + leaving[t]) / max(1, wanted[t])) for t in shards]
+    return shares
+
+
+def _by_room(draw: Column, room: list[int]) -> Column:
+    """A shard for each hash, so that every shard gets documents in proportion to its room."""
+    ends = list(itertools.accumulate(room))
+    at = F.pmod(draw, F.lit(max(1, ends[-1])))
+    return F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= at))
+
+
+def _flow(moves: DataFrame, shards: int) -> list[list[int]]:
+    """Rows that go from each shard to each other one."""
+    flow = [[0] * shards for _ in range(shards)]
+    for r in moves.where("shard <> wish").groupBy("shard", "wish").agg(F.sum("n").alias("n")).collect():
+        flow[r.shard][r.wish] = r.n
+    return flow
+
+
+def propagate(pieces: DataFrame, room: list[int], turn: int) -> tuple[DataFrame, int]:
+    """One round: linked documents move towards the shard that most of their neighbours are in now.
+
+    ``pieces`` are the documents of a ``unit`` that began in the same shard (``start``) and so
+    move together: ``(unit, start, shard, n)``, with the ``shard`` they are in and their number.
+    Returns them with their new shard and ``parts``, the number of shards that the unit was
+    in before, and how many documents moved.  ``room`` is brought up to date.
+
+    Where two shards have equally many neighbours, a hash that changes with ``turn`` decides,
+    so that about as many leave a full shard as enter it.  In every other round, units that are
+    still cut gather in a shard that has room, all their documents together.  So no round cuts
+    more links than the one before.
+    """
+    near = pieces.groupBy("unit", "shard").agg(F.sum("n").alias("votes"))
+    most = F.struct("votes", F.xxhash64("unit", "shard", F.lit(turn)))
+    wishes = near.groupBy("unit").agg(F.max_by("shard", most).alias("wish"), F.count("*").alias("parts"))
+    if turn % 2:
+        roomy = _by_room(F.xxhash64("unit", F.lit(turn)), [max(0, r) + 1 for r in room])
+        wishes = wishes.withColumn("wish", F.when(F.col("parts") > 1, roomy).otherwise(F.col("wish")))
+    asked = written(pieces.join(wishes, "unit"), "shard-wishes")
+    shares = F.array(*map(F.lit, _shares(_flow(asked, len(room)), room)))
+    together = ["unit"] if turn % 2 else ["unit", "start"]
+    draw = F.pmod(F.xxhash64(*together, F.lit(-1 - turn)), F.lit(1 << 20)) / (1 << 20)
+    asked = asked.withColumn("wish", F.when(draw < F.get(shares, "wish"), F.col("wish")).otherwise(F.col("shard")))
+    flow = _flow(asked, len(room))
+    for s, row in enumerate(flow):
+        for t, n in enumerate(row):
+            room[s] += n
+            room[t] -= n
+    return asked.select("unit", "start", F.col("wish").alias("shard"), "n", "parts"), sum(map(sum, flow))
+
+
+def _propagated(pieces: DataFrame, room: list[int], linked: int) -> DataFrame:
+    """The shard of each piece, ``(unit, start, shard)``.
+
+    Ends when two rounds in a row move less than a ten-thousandth of the ``linked`` documents.
+    """
+    settled, moved = None, linked
+    for turn in itertools.count():
+        before = moved
+        pieces, moved = propagate(pieces, room, turn)
+        last = 10_000 * max(before, moved) <= linked
+        done = (pieces if last else pieces.where("parts = 1")).select("unit", "start", "shard")
         settled = done if settled is None else settled.union(done)
-        waiting = chosen.where("not fits").select("unit", "votes", "n")
-    return units.select("unit", F.lit(None).cast("int").alias("shard")).limit(0) if settled is None else settled.select("unit", "shard")
+        if last:
+            return settled
+        pieces = pieces.where("parts > 1").drop("parts")
 
 
-def balanced_shards(
-    docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text", rounds: int = 4
-) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Put documents into ``shards`` shards whose row counts differ by one at most.
 
     Returns one row per row of ``docs``: the id, ``size`` (UTF-8 bytes of the text and 1),
@@ -111,39 +174,48 @@ def balanced_shards(
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("link"),
+        F.monotonically_increasing_id().alias("row"),
     )
     rows = written(rows, "shard-rows")
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
 
-    start = F.pmod(F.xxhash64("id", "size"), F.lit(shards))
-    votes = F.array(*(F.count_if(start == s) for s in range(shards)))
-    groups = rows.groupBy(F.col("link").alias("unit")).agg(F.count("*").alias("n"), votes.alias("votes")).where("n > 1")
-    groups = written(groups, "shard-votes")
+    draw = F.xxhash64("id", "size", "text_crc32")
+    votes = F.array(*(F.count_if(F.pmod(draw, F.lit(shards)) == s) for s in range(shards)))
+    groups = rows.groupBy("link").agg(F.count("*").alias("n"), votes.alias("votes")).where("n > 1")
+    groups = written(groups, "shard-groups")
     # At most eight groups for each shard are as large as this.
     large = F.col("n") > total // (8 * shards)
-    first = groups.where(large).orderBy("unit").collect()
+    first = groups.where(large).orderBy("link").collect()
     room = list(quota)
     taken = _spread([r.votes for r in first], room)
-    limits = F.array(*(F.lit(r) for r in room))
-    settled = _settle(groups.where(~large).select("unit", "votes"), room, rounds)
 
-    # Rows of large group k have the place -1 - k until they are numbered, and those without a shard -1.
-    k = F.array_position(F.array(*(F.lit(r.unit) for r in first)).cast("array<long>"), F.col("link")).cast("int")
-    rows = rows.withColumn("k", k).withColumn("unit", F.when(F.col("k") > 0, F.xxhash64("link", "id")).otherwise(F.col("link")))
+    # Rows of large group k have the place -1 - k until they are numbered, and those without links -1.
+    k = F.array_position(F.array(*(F.lit(r.link) for r in first)).cast("array<long>"), F.col("link")).cast("int")
+    rows = rows.withColumn("k", k).withColumn("unit", F.when(F.col("k") > 0, F.xxhash64("link", "row")).otherwise(F.col("link")))
+    # The others begin where the large groups left room, in proportion to it.
+    rows = rows.withColumn("start", _by_room(draw, room))
+    linked = rows.join(groups.where(~large).select(F.col("link").alias("unit"), "n"), "unit", "left").drop("link")
+    linked = written(linked, "shard-linked")
+    pieces = linked.where("n is not null").groupBy("unit", "start").agg(F.count("*").alias("n"))
+    limits = F.array(*map(F.lit, room))
+    begun = {r.start: r.n for r in pieces.groupBy("start").agg(F.sum("n").alias("n")).collect()}
+    room = [r - begun.get(s, 0) for s, r in enumerate(room)]
+    shard_of = _propagated(pieces.withColumn("shard", F.col("start")), room, sum(begun.values()))
+
     place = F.when(F.col("k") > 0, -1 - F.col("k")).otherwise(F.coalesce("shard", F.lit(-1))).cast("int")
-    linked = rows.join(settled, "unit", "left").withColumn("place", place).drop("shard", "link")
-    order = ["unit", "id", "size", "text_crc32"]
-    linked = numbered(linked, "place", F.col("unit"), order, total, "number")
+    placed = linked.join(shard_of, ["unit", "start"], "left").withColumn("place", place).drop("shard", "start")
+    order = ["unit", "row"]
+    placed = numbered(placed, "place", _by_unit(total), order, "number")
     ends = F.array(*(F.array(*map(F.lit, itertools.accumulate(own))) for own in taken)).cast("array<array<long>>")
     dealt = F.size(F.filter(F.get(ends, F.col("k") - 1), lambda end: end <= F.col("number")))
-    # Whoever came in beyond the room joins those without links in filling what is left.
+    # Whoever is in a shard beyond its room joins those without links in filling what is left.
     stays = (F.col("place") >= 0) & (F.col("number") < F.get(limits, F.greatest("place", F.lit(0))))
     shard = F.when(F.col("k") > 0, dealt).when(stays, F.col("place")).otherwise(-1)
-    linked = written(linked.withColumn("shard", shard.cast("int")).drop("number", "place", "k"), "shard-linked")
+    placed = written(placed.withColumn("shard", shard.cast("int")).drop("number", "place", "k"), "shard-placed")
 
-    held = {r.shard: r.n for r in linked.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    filled = numbered(linked, "shard", F.col("unit"), order, total, "number")
+    held = {r.shard: r.n for r in placed.groupBy("shard").agg(F.count("*").alias("n")).collect()}
+    filled = numbered(placed, "shard", _by_unit(total), order, "number")
     place, end = F.lit(shards - 1), 0
     bounds = []
     for s in range(shards - 1):
@@ -153,7 +225,8 @@ def balanced_shards(
         place = F.when(F.col("number") < end, s).otherwise(place)
     filled = filled.withColumn("shard", F.when(F.col("shard") < 0, place).otherwise(F.col("shard")).cast("int")).drop("number")
     filled = written(filled, "shard-filled")
-    return numbered(filled, "shard", F.col("id"), order, total, "slot").select(
+    by_row = F.pmod(F.xxhash64("row"), F.lit(total // NUMBERED_TOGETHER + 1))
+    return numbered(filled, "shard", by_row, ["id", "row"], "slot").select(
         F.col("id").alias(id_col),
         "size",
         "text_crc32",
