@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, table_root
-from tidyledger.plans import amounts, cleaning, duplicates, landing, merchants, monitoring
+from tidyledger.plans import amounts, cleaning, duplicates, landing, merchants, monitoring, outcomes, trends
 from tidyledger.sources.tables import read_users
 
 CASES = [
@@ -52,6 +52,10 @@ CASES = [
     (landing.landing_quarantine, landing.LANDING_QUARANTINE_SQL),
     (merchants.merchant_outliers, merchants.MERCHANT_OUTLIERS_SQL),
     (merchants.merchant_spellings, merchants.MERCHANT_SPELLINGS_SQL),
+    (trends.active_users, trends.ACTIVE_USERS_SQL),
+    (trends.daily_restatements, trends.DAILY_RESTATEMENTS_SQL),
+    (outcomes.transaction_fate, outcomes.TRANSACTION_FATE_SQL),
+    (outcomes.clean_spend_report, outcomes.CLEAN_SPEND_REPORT_SQL),
     (cleaning.clean_transactions, cleaning.CLEAN_TRANSACTIONS_SQL),
     (cleaning.preprocess_basic, cleaning.PREPROCESS_SQL),
     (cleaning.preprocess_cached, cleaning.PREPROCESS_SQL),

@@ -23,3 +23,9 @@ def hour_start(ts: Column | str) -> Column:
 def hour_end(ts: Column | str) -> Column:
     """End (exclusive) of the UTC clock hour holding ``ts``."""
     return F.timestamp_micros(F.unix_micros(hour_start(ts)) + F.lit(MICROS_PER_HOUR))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC date of ``ts``, whatever the session time zone; NULL for NULL."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("int"))

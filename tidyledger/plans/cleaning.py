@@ -304,19 +304,20 @@ def clean_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("transaction_id", "user_id", *[c for c in rows.columns if c not in ("transaction_id", "user_id")])
 
 
-def _clean_rows(spark: SparkSession, root: str) -> DataFrame:
+def clean_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The clean rows as coded, without writing them or the audit event."""
     pre = preprocess_variant(read_txn(spark, root), read_users(spark, root), "basic")
     return clean_frame(pre)
 
 
 def category_counts(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows per amount category."""
-    return _clean_rows(spark, root).groupBy("category").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    return clean_rows(spark, root).groupBy("category").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
 
 
 def chronological_sort_report(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows in time order (NULL times first, then by id), sorted as the last step."""
-    return chronological_sort(_clean_rows(spark, root))
+    return chronological_sort(clean_rows(spark, root))
 
 
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -336,7 +337,7 @@ def normalization_check(spark: SparkSession, root: str) -> DataFrame:
 def clean_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean rows as header-less CSV (replacing earlier output) and read them back."""
     path = f"{new_work_path(spark, 'clean_csv_export')}/csv"
-    write_csv(_clean_rows(spark, root), path)
+    write_csv(clean_rows(spark, root), path)
     return read_csv(spark, path, CLEAN_SCHEMA)
 
 
