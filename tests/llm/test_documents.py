@@ -311,3 +311,10 @@ def test_passages_repeated_thousands_of_times_in_one_text(spark):
     text = "begin" + "the same line again and again\n" * 20_000 + "end"
     (row,) = remove_repeated(table(spark, [(1, text)])).collect()
     assert (bytes(row.kept_bytes), row.n_spans) == (b"beginend", 1)
+
+
+def test_a_language_of_few_repeated_texts_is_learned(spark):
+    texts = {"en": "the weather is nice and we walk", "de": "das Wetter ist gut und wir gehen", "es": "el tiempo es bueno y caminamos"}
+    rows = spark.range(3000).selectExpr("explode(array('en', 'de', 'es')) as lang")
+    rows = rows.withColumn("text", F.create_map(*(F.lit(x) for pair in texts.items() for x in pair))[F.col("lang")])
+    assert fit(rows, per_language=50).languages == sorted(texts)

@@ -120,9 +120,10 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(labelled: DataFrame, per_language: int = 4_000, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit the classifiers on about ``per_language`` rows of each language, chosen by a hash of the text.
+    """Fit the classifiers on about ``per_language`` rows of each language, chosen by a hash of the text and the row.
 
-    Rows without a text or a language are left out.  A language needs one row.
+    Rows without a text or a language are left out.  A language needs one row, and is learned
+    too where few texts repeat in all of its rows.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.where("text is not null and lang is not null and text <> ''")
@@ -130,8 +131,8 @@ def fit(labelled: DataFrame, per_language: int = 4_000, text_col: str = "text",
     if not sizes:
         return LanguageModel([], codewords(0), np.zeros((1 << GRAM_BITS, 0), np.float32), np.zeros(0))
     shares = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, min(1.0, per_language / n))))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sums = rows.where(draw <= shares[F.col("lang")]).mapInArrow(_counted, "lang string, gram long, n long")
+    draw = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 30)) / (1 << 30)
+    sums = rows.withColumn("draw", draw).where(F.col("draw") <= shares[F.col("lang")]).drop("draw").mapInArrow(_counted, "lang string, gram long, n long")
     table = sums.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(table.column("lang").to_pylist()))
     counts = np.zeros((len(languages), 1 << GRAM_BITS))
