@@ -19,6 +19,16 @@ from tidyledger.llm.personal_data import masked
 from tidyledger.llm.work import sent_if_small, written
 
 
+def _set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with other names for all columns but those ``used``, so that none has the name of a column that a stage adds."""
+    return docs.withColumnsRenamed({c: f"doc_{c}" for c in docs.columns if c not in used})
+
+
+def _restored(found: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The rows of ``found`` with the columns of ``docs``, where ``_set_aside`` renamed them."""
+    return found.select(*[F.col(f"`{c}`" if c in used else f"`doc_{c}`").alias(c) for c in docs.columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in none of the languages that ``lang`` names, and fill in ``lang`` where it is null.
 
@@ -28,8 +38,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify(docs, model).where(F.col("lang_fit") >= LEAST_FIT)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = identify(_set_aside(docs, "text", "lang"), model).where(F.col("lang_fit") >= LEAST_FIT)
+    return _restored(found.withColumn("lang", F.coalesce("lang", "lang_pred")), docs, "text", "lang")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,14 +57,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    found = find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    found = find_leaks(_set_aside(docs, "text"), read_table(spark, folder, "benchmark"))
+    return _restored(found.where(F.size("leaks") == 0), docs, "text")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the kind of personal data in its place in the texts."""
+    """Put the kind of personal data in its place in the texts, and bring ``n_chars`` up to date where there is one."""
     clean = masked(docs)
-    return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.select(docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
