@@ -196,6 +196,36 @@ def test_nearest_part_matches_the_distance_matrix():
         assert nearest(pattern, text) == (min(row), row.index(min(row)))
 
 
+def cost_matrix(item, text):
+    """The least edits, and ends inside a word, of any part of the text, by plain dynamic programming."""
+    cut = [0 < j < len(text) and text[j - 1].isalnum() and text[j].isalnum() for j in range(len(text) + 1)]
+    row = [int(c) for c in cut]
+    for i, p in enumerate(item, 1):
+        new = [row[0] + 1]
+        for j, t in enumerate(text, 1):
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (p != t)))
+        row = new
+    return min(cost + c for cost, c in zip(row, cut))
+
+
+def test_leaks_of_any_length_match_the_distance_matrix():
+    """Invented words with random edits, also where the copy is glued to its surroundings."""
+    rng = random.Random(12)
+    found = Counter()
+    for _ in range(600):
+        words = ["".join(rng.choices("abcdefg", k=rng.randint(1, 8))) for _ in range(30)]
+        item = " ".join(rng.sample(words, rng.randint(1, 12)))
+        copy = list(item)
+        for _ in range(rng.randint(0, len(item) // 12 + 1)):
+            at = rng.randrange(len(copy) + 1)
+            copy[at : at + rng.randint(0, 1)] = rng.choice(["", "x", " "])
+        text = " ".join(rng.choices(words, k=8)) + rng.choice([" ", "", "q"]) + "".join(copy) + rng.choice([" ", "q"]) + " ".join(words[:5])
+        expected = cost_matrix(item, text) <= len(item) // 16
+        assert bool(Search([(1, item)], chars_per_edit=16).leaks(text)) == expected, (item, text)
+        found[expected, len(item) >= 48] += 1
+    assert len(found) == 4 and min(found.values()) > 20
+
+
 def test_leaks_are_found_with_edits_and_clean_texts_left_alone(spark):
     item = "Which of the following planets has the largest number of known moons in the solar system?"
     changed = item.upper().replace("LARGEST", "BIGGEST").replace(" ", "\n", 3)
@@ -213,16 +243,17 @@ def test_a_leak_is_found_where_its_item_repeats_a_piece():
     item = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=96))
     item = item[:27] + item[13:27] + item[41:]
     changed = item[:5] + "#" + item[6:20] + "#" + item[21:]
-    found = Search([(7, item)], chars_per_edit=16, least_chars=48).leaks("0" * 50 + changed + "0" * 50)
+    found = Search([(7, item)], chars_per_edit=16).leaks("0" * 50 + changed + "0" * 50)
     assert found == [{"item_id": 7, "distance": 2, "start": 50, "end": 146}]
 
 
 def test_short_items_are_found_as_whole_words(spark):
     rows = [(1, "Q: Who wrote\nHamlet? A: He did."), (2, "Who wrote Hamlets"), (3, "who wrote hamlet"), (4, "? 東京は首都です")]
-    items = [(1, "Who wrote Hamlet"), (2, "?"), (3, "首都"), (4, "rote ham")]
+    items = [(1, "Who wrote Hamlet"), (2, "?"), (3, "首都"), (4, "rote ham"), (5, "wrote Hamlet")]
     found = find_leaks(table(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
     leaks = {r.doc_id: [tuple(x) for x in r.leaks] for r in found}
-    assert leaks == {1: [(1, 0, 3, 19)], 2: [], 3: [(1, 0, 0, 16)], 4: [(3, 0, 5, 7)]}
+    # From 16 characters on, an item has an edit to spend, here on the word that goes on.
+    assert leaks == {1: [(1, 0, 3, 19), (5, 0, 7, 19)], 2: [(1, 0, 0, 16)], 3: [(1, 0, 0, 16), (5, 0, 4, 16)], 4: [(3, 0, 5, 7)]}
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark):

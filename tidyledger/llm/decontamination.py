@@ -3,8 +3,9 @@
 An item may differ from its copy by a budget of edits in proportion to its length.  Cut
 into one piece more than the budget, at least one piece of a copy is untouched, so an
 exact search for all pieces at once finds every place worth a look.  There, the edit
-distance is computed with bit-parallel arithmetic, a whole column at a time.  Short items
-allow no edits and count only as whole words.
+distance is computed with bit-parallel arithmetic, a whole column at a time.  A place that
+begins or ends inside a word costs an edit for each such end, so a short item, which has no
+edits to spend, is found only as whole words.
 """
 
 from __future__ import annotations
@@ -34,33 +35,37 @@ def plain(text: str) -> str:
     return lower.translate({9: " ", 10: " ", 11: " ", 12: " ", 13: " ", 160: " "})
 
 
-def nearest(pattern: str, text: str) -> tuple[int, int]:
-    """The least edit distance between ``pattern`` and any part of ``text``, and where the first such part ends.
+def nearest(pattern: str, text: str, cuts: list[bool] | None = None) -> tuple[int, int]:
+    """The least cost of turning ``pattern`` into any part of ``text``, and where the first such part ends.
 
-    The column of the distance matrix is held as the bits of two integers, which tell
-    where it rises and where it falls.
+    The cost is the edit distance, and one more for each end of the part at which ``cuts``,
+    with an entry for every position from 0 to the length of the text, is true.  The column
+    of the distance matrix is held as the bits of two integers, which tell where it rises
+    and where it falls.
     """
+    cuts = cuts or [False] * (len(text) + 1)
     masks: dict[str, int] = defaultdict(int)
     for i, c in enumerate(pattern):
         masks[c] |= 1 << i
     full, top = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    rises, falls, distance = full, 0, len(pattern)
-    best, end = distance, 0
+    rises, falls, distance = full, 0, len(pattern) + cuts[0]
+    best, end = distance + cuts[0], 0
     for at, c in enumerate(text, 1):
-        same = masks.get(c, 0)
+        begins_up, begins_down = cuts[at] > cuts[at - 1], cuts[at] < cuts[at - 1]
+        same = masks.get(c, 0) | begins_down
         diagonal = (((same & rises) + rises) ^ rises) | same | falls
         right_up, right_down = falls | ~(diagonal | rises) & full, rises & diagonal
         distance += bool(right_up & top) - bool(right_down & top)
-        right_up, right_down = right_up << 1, right_down << 1
+        right_up, right_down = right_up << 1 | begins_up, right_down << 1 | begins_down
         rises, falls = (right_down | ~(diagonal | right_up)) & full, right_up & diagonal & full
-        if distance < best:
-            best, end = distance, at
+        if distance + cuts[at] < best:
+            best, end = distance + cuts[at], at
     return best, end
 
 
-def whole_words(text: str, start: int, end: int) -> bool:
-    """Whether no word of ``text`` goes on across ``start`` or ``end``."""
-    return not any(at and IN_WORD.match(text, at - 1, at + 1) for at in (start, end))
+def word_cuts(text: str, start: int, end: int) -> list[bool]:
+    """For each position from ``start`` to ``end``, whether a word of ``text`` goes on across it."""
+    return [at > 0 and IN_WORD.match(text, at - 1, at + 1) is not None for at in range(start, end + 1)]
 
 
 def _merged(regions: list[list[int]], shared: int) -> list[list[int]]:
@@ -75,13 +80,10 @@ def _merged(regions: list[list[int]], shared: int) -> list[list[int]]:
 
 
 class Search:
-    """All pieces of a group of items in one automaton; items under ``least_chars`` are one piece each."""
+    """All pieces of a group of items in one automaton."""
 
-    def __init__(self, items: list[tuple], chars_per_edit: int, least_chars: int):
-        self.least_chars = least_chars
-        self.items = [
-            (item, plain(text), len(text) // chars_per_edit if len(text) >= least_chars else 0) for item, text in items
-        ]
+    def __init__(self, items: list[tuple], chars_per_edit: int):
+        self.items = [(item, plain(text), len(text) // chars_per_edit) for item, text in items]
         places = defaultdict(list)
         for i, (_, text, budget) in enumerate(self.items):
             bounds = [len(text) * j // (budget + 1) for j in range(budget + 2)]
@@ -95,14 +97,14 @@ class Search:
     def leaks(self, text: str) -> list[dict]:
         text = plain(text)
         regions: dict[int, list[list[int]]] = defaultdict(list)
-        short: dict[int, int] = {}
+        exact: dict[int, int] = {}
         for last, (length, owners) in self.automaton.iter(text):
             for i, offset in owners:
                 _, item, budget = self.items[i]
                 start = last + 1 - length - offset
-                if len(item) < self.least_chars:
-                    if i not in short and whole_words(text, start, last + 1):
-                        short[i] = start
+                if not budget:  # the piece is the whole item
+                    if i not in exact and not any(word_cuts(text, start, start) + word_cuts(text, last + 1, last + 1)):
+                        exact[i] = start
                     continue
                 low, high = max(0, start - budget), min(len(text), start + len(item) + budget)
                 if high - low < len(item) - budget:
@@ -114,23 +116,25 @@ class Search:
                     regions[i].append([low, high])
         found = [
             {"item_id": self.items[i][0], "distance": 0, "start": start, "end": start + len(self.items[i][1])}
-            for i, start in short.items()
+            for i, start in exact.items()
         ]
         for i, places in regions.items():
             name, item, budget = self.items[i]
             for low, high in _merged(places, len(item) - budget):
-                distance, end = nearest(item, text[low:high])
-                if distance <= budget:
-                    _, back = nearest(item[::-1], text[low : low + end][::-1])
+                cuts = word_cuts(text, low, high)
+                cost, end = nearest(item, text[low:high], cuts)
+                if cost <= budget:
+                    _, back = nearest(item[::-1], text[low : low + end][::-1], cuts[end::-1])
+                    distance = cost - cuts[end] - cuts[end - back]
                     found.append({"item_id": name, "distance": distance, "start": low + end - back, "end": low + end})
                     break
         return sorted(found, key=lambda f: (f["start"], f["end"]))
 
 
-def _item_groups(items: DataFrame, id_col: str, text_col: str, least_chars: int) -> Iterator[list[tuple]]:
-    """The distinct items, in groups of bounded size; short ones need a letter or digit."""
+def _item_groups(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple]]:
+    """The distinct items, in groups of bounded size; those without a letter or digit are left out."""
     rows = items.select(F.col(id_col).cast("long").alias("id"), F.trim(text_col).alias("text")).distinct()
-    rows = rows.where((F.char_length("text") >= least_chars) | F.col("text").rlike(r"[\p{L}\p{N}]"))
+    rows = rows.where(F.col("text").rlike(r"[\p{L}\p{N}]"))
     chars = rows.agg(F.sum(F.char_length("text"))).first()[0] or 0
     groups = chars // GROUP_CHARS + 1
     for g in range(groups if chars else 0):
@@ -145,17 +149,16 @@ def find_leaks(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     chars_per_edit: int = 16,
-    least_chars: int = 48,
     output: str = "leaks",
 ) -> DataFrame:
     """Add the items that each document contains, as an array of ``item_id, distance, start, end``.
 
     An item counts when some part of the text, case and kind of white space aside, differs
-    from it by at most one edit for every ``chars_per_edit`` characters.  Each item is
-    reported once, at its first place, by code points with the end exclusive.  Items
-    shorter than ``least_chars`` must occur without an edit and as whole words, and those
-    of them without a letter or digit are left out.  A null or empty text, or no items, gives an empty array.  A column named like ``output``
-    is replaced.
+    from it by at most one edit for every ``chars_per_edit`` characters of the item.  An end
+    of that part inside a word counts as one edit, though not in the reported ``distance``.
+    Each item is reported once, at its first place, by code points with the end exclusive.
+    Items without a letter or digit are left out.  A null or empty text, or no items, gives
+    an empty array.  A column named like ``output`` is replaced.
     """
     kept = [c for c in docs.columns if c != output]
     kind = "array<struct<item_id:long,distance:int,start:int,end:int>>"
@@ -164,11 +167,11 @@ def find_leaks(
         pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
     )
     found = docs.select(*kept, F.array().cast(kind).alias(output))
-    for group in _item_groups(items, item_id_col, item_text_col, least_chars):
+    for group in _item_groups(items, item_id_col, item_text_col):
         shared = docs.sparkSession.sparkContext.broadcast(group)
 
         def run(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            search = Search(shared.value, chars_per_edit, least_chars)
+            search = Search(shared.value, chars_per_edit)
             for batch in portions(batches, text_col):
                 texts, before = batch.column(text_col).to_pylist(), batch.column(output).to_pylist()
                 leaks = pa.array([old + (search.leaks(t) if t else []) for old, t in zip(before, texts)], arrow)
