@@ -1,20 +1,28 @@
 """Exact top-k search of sparse or dense vectors by inner product.
 
-Queries and candidates are cut into blocks, and every pair of blocks is one group that
-Spark deals to some task.  There, term by term, the weights of the queries that have the
-term are scattered, multiplied with the term's postings, into a dense array of scores.
-Partition selection then keeps each query's best candidates of the block, and a last
-step merges the blocks.
+Queries go out in blocks of bounded size, and every task passes a block over the candidates
+that it reads.  There, term by term, the weights of the queries that have the term are
+scattered, multiplied with the term's postings, into a dense array of scores.  Partition
+selection keeps each query's best candidates of the task, and a last step merges the tasks.
+Candidates are never shuffled for a block; only the best ones of each task are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 8192
+from tidyledger.llm.work import written
+from tidyledger.session import new_work_path
+
+# Components in one block of queries, 16 MB as integers; a longer vector is a block of its own.
+BLOCK_VALUES = 1 << 21
+# Less than any score.
+ABSENT = np.iinfo(np.int64).min + 1
 
 
 def quantized(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:
@@ -32,44 +40,64 @@ def quantized(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     )
 
 
-def _matrix(vectors: pa.ChunkedArray, terms: int) -> np.ndarray:
-    """Weights as ``terms`` rows; shorter vectors end in zeros."""
-    rows = pa.concat_arrays(vectors.chunks)
+def _matrix(rows: pa.ListArray) -> np.ndarray:
+    """Weights with a row for each term and a column for each vector; shorter vectors end in zeros."""
     counts = np.diff(rows.offsets.to_numpy())
-    out = np.zeros((terms, len(rows)), np.int64)
-    values = rows.flatten().to_numpy(zero_copy_only=False)
+    out = np.zeros((max(counts, default=0), len(rows)), np.int64)
     owner = np.repeat(np.arange(len(rows)), counts)
-    out[np.arange(len(values)) - np.repeat(np.cumsum(counts) - counts, counts), owner] = values
+    out[np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts), owner] = rows.flatten().to_numpy()
     return out
 
 
-def _best_of_block(k: int):
-    def run(_, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        found = {"query_id": [], "vec_id": [], "score": []}
-        if queries.num_rows and candidates.num_rows:
-            candidates = candidates.sort_by("id")
-            ids, own = candidates.column("id").to_numpy(), queries.column("id").to_numpy()
-            terms = max(max(map(len, t.column("vector"))) for t in (queries, candidates))
-            wanted, postings = _matrix(queries.column("vector"), terms), _matrix(candidates.column("vector"), terms)
-            for start in range(0, len(own), 128):
+class Best:
+    """The ``k`` best candidates of each query among those seen so far."""
+
+    def __init__(self, queries: np.ndarray, k: int):
+        self.queries, self.k = queries, k
+        self.scores = np.full((len(queries), k), ABSENT)
+        self.ids = np.zeros((len(queries), k), np.int64)
+
+    def add(self, first: int, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in candidates, in the order of their ids, with their scores for the queries from ``first`` on."""
+        scores[self.queries[first : first + len(scores), None] == ids] = ABSENT
+        least = self.scores[first : first + len(scores), -1]
+        for at in np.flatnonzero(scores.max(1) >= least).tolist():
+            row, query = scores[at], first + at
+            if len(row) > self.k:
+                limit = max(np.partition(row, len(row) - self.k)[len(row) - self.k], least[at])
+                above = np.flatnonzero(row > limit)
+                picked = np.concatenate([above, np.flatnonzero(row == limit)[: self.k]])
+            else:
+                picked = np.arange(len(row))
+            merged = np.concatenate([self.scores[query], row[picked]])
+            owners = np.concatenate([self.ids[query], ids[picked]])
+            order = np.lexsort((owners, -merged))[: self.k]
+            self.scores[query], self.ids[query] = merged[order], owners[order]
+
+    def table(self) -> pa.RecordBatch:
+        found = self.scores > ABSENT
+        columns = np.repeat(self.queries, found.sum(1)), self.ids[found], self.scores[found]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+
+
+def _best_of_task(shared, k: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = shared.value
+        wanted = _matrix(queries.column("vector"))
+        best = Best(queries.column("id").to_numpy(), k)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            batch = batch.sort_by("id")
+            ids, postings = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
+            for start in range(0, queries.num_rows, 128):
                 part = wanted[:, start : start + 128]
                 scores = np.zeros((part.shape[1], len(ids)), np.int64)
                 for weights, list_ in zip(part, postings):
                     having = np.flatnonzero(weights)
                     scores[having] += weights[having, None] * list_
-                for query, row in zip(own[start : start + 128].tolist(), scores):
-                    others = np.flatnonzero(ids != query)
-                    row = row[others]
-                    if len(row) > k:
-                        least = np.partition(row, len(row) - k)[len(row) - k]
-                        above = np.flatnonzero(row > least)
-                        picked = np.concatenate([above, np.flatnonzero(row == least)[: k - len(above)]])
-                    else:
-                        picked = np.arange(len(row))
-                    found["query_id"] += [query] * len(picked)
-                    found["vec_id"] += ids[others[picked]].tolist()
-                    found["score"] += row[picked].tolist()
-        return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
+                best.add(start, scores, ids)
+        yield best.table()
 
     return run
 
@@ -82,19 +110,16 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     query's own id is left out.  A query with fewer candidates gets all of them, and none
     without any.  Repeated identical rows count once.  Scores are exact within 64 bits.
     """
-    queries, candidates = queries.distinct(), candidates.distinct()
-    rows, columns = max(1, -(-queries.count() // QUERY_BLOCK)), max(1, -(-candidates.count() // CANDIDATE_BLOCK))
-
-    def tiled(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        dealt = df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(blocks)))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
-
-    best = (
-        tiled(queries, "x", rows, "y", columns)
-        .groupBy("x", "y")
-        .cogroup(tiled(candidates, "y", columns, "x", rows).groupBy("x", "y"))
-        .applyInArrow(_best_of_block(k), "query_id long, vec_id long, score long")
-    )
+    spark = queries.sparkSession
+    queries, candidates = written(queries.distinct(), "queries"), written(candidates.distinct(), "candidates")
+    blocks = (queries.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // BLOCK_VALUES + 1
+    path, schema = new_work_path(spark, "best-of-tasks"), "query_id long, vec_id long, score long"
+    for block in range(blocks):
+        own = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
+        own = pa.RecordBatch.from_arrays([pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in own.columns], own.column_names)
+        shared = spark.sparkContext.broadcast(own)
+        candidates.mapInArrow(_best_of_task(shared, k), schema).write.mode("append").parquet(path)
+        shared.unpersist()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = spark.read.schema(schema).parquet(path).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
