@@ -24,13 +24,13 @@ def test_the_language_stage_drops_foreign_texts_and_names_the_others(spark):
     rows = [(i, " ".join(rng.choices(common[name], k=30)), name) for i, name in enumerate([*common] * 40)]
     rows += [(200, " ".join(rng.choices(common["de"], k=30)), None), (201, "12 !?", "en"), (202, None, "en"), (203, "No.", None)]
     foreign = "Это русский текст, который никто не учил, и он не должен остаться."
-    docs = spark.createDataFrame([*rows, (204, foreign, None)], SCHEMA)
+    docs = spark.createDataFrame([*rows, (204, foreign, None), (205, "Это не то", None)], SCHEMA)
     found = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert {i: found[i] for i in range(120)} == {i: name for i, _, name in rows[:120]}
     assert found[200] == "de" and found[203] is not None
     assert found.keys() == {*range(120), 200, 203}
     unnamed = docs.selectExpr("doc_id", "text", "cast(null as string) as lang")
-    assert {r.doc_id for r in corpus_pipeline.known_language(spark, unnamed, "").collect()} == {*range(120), 200, 203, 204}
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, unnamed, "").collect()} == {*range(120), 200, 203, 204, 205}
 
 
 def test_one_row_stays_of_each_group_whatever_its_id(spark):

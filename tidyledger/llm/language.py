@@ -27,8 +27,8 @@ UNKNOWN = "und"
 # Texts of which no part fits better are in none of the languages.  Of 51,000 texts in one or
 # more learned languages, fewer than one in 5,000 was below 0.24.
 LEAST_FIT = 0.2
-# Shorter texts, in bytes of words and what is between them, say too little to judge their fit.
-JUDGED_GRAMS = 20
+# Every text is taken to have so many more grams that fit well: a few letters say little against it.
+GRANTED = 2
 # Fit is judged in parts of about so many bytes, since a text may change its language.
 PART = 256
 
@@ -95,7 +95,8 @@ class LanguageModel:
         signs = np.where(self.code, 1, -1)
         used = np.add.reduceat(index != _BLANK, cuts, dtype=np.int64)
         leads = (by_part @ signs.T / signs.shape[1] / self.typical).max(1) / np.maximum(used, 1)
-        fit = np.where(np.add.reduceat(used, first) < JUDGED_GRAMS, 1.0, np.maximum.reduceat(leads, first))
+        size = np.add.reduceat(used, first)
+        fit = (np.maximum.reduceat(leads, first) * size + GRANTED) / (size + GRANTED)
         # Neighbouring grams share bytes, so three of them count as one observation.
         odds = np.clip(odds / 3, -50, 50)
         loss = np.logaddexp(0, -odds[:, None, :] * signs[None]).sum(2)
