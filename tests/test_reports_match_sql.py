@@ -47,6 +47,7 @@ CASES = [
     (monitoring.hourly_removals, monitoring.HOURLY_REMOVALS_SQL),
     (monitoring.removal_alarm, monitoring.REMOVAL_ALARM_SQL),
     (monitoring.alarm_state_changes, monitoring.ALARM_STATE_CHANGES_SQL),
+    (monitoring.rolling_removal_alarm, monitoring.ROLLING_REMOVAL_ALARM_SQL),
     (landing.load_transactions_csv, landing.LOAD_TRANSACTIONS_CSV_SQL),
     (landing.load_users_csv, landing.LOAD_USERS_CSV_SQL),
     (landing.landing_quarantine, landing.LANDING_QUARANTINE_SQL),

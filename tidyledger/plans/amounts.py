@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyledger.operators import features, outliers, spending
+from tidyledger.operators import features, outliers, segments, spending
 from tidyledger.operators.enrich import enrich_with_users, join_fanout
 from tidyledger.operators.enrich import repeated_users as repeated_user_rows
 from tidyledger.operators.enrich import unmatched_transactions as unmatched_rows
@@ -269,3 +269,10 @@ def user_spend_profile(spark: SparkSession, root: str) -> DataFrame:
     txn = read_txn(spark, root)
     q = exact_quantiles(txn, "amount", (0.25, 0.5))
     return spending.user_spending(txn, read_users(spark, root), q[0], q[1])
+
+
+def user_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Users in five segments by their number of purchases, share of high amounts, score and age."""
+    txn = read_txn(spark, root)
+    (median,) = exact_quantiles(txn, "amount", (0.5,))
+    return segments.user_segments(segments.buying_habits(txn, read_users(spark, root), median))

@@ -56,6 +56,19 @@ lagged AS (
 SELECT window_start, CAST(removed AS BIGINT) AS removed, state, previous_state FROM lagged WHERE state <> previous_state"""
 )
 
+ROLLING_REMOVAL_ALARM_SQL = (
+    "WITH "
+    + METRIC_CTE
+    + """,
+times AS (SELECT event_time, CAST(sum(removed) AS BIGINT) AS removed FROM metric GROUP BY event_time),
+rolling AS (
+  SELECT event_time, removed, CAST(sum(removed) OVER (
+    ORDER BY event_time RANGE BETWEEN INTERVAL 3599999999 MICROSECONDS PRECEDING AND CURRENT ROW
+  ) AS BIGINT) AS removed_1h FROM times
+)
+SELECT *, CASE WHEN removed_1h > 600 THEN 'ALARM' ELSE 'OK' END AS state FROM rolling"""
+)
+
 
 # The audit table holds every event unchanged.
 AUDIT_EVENTS_SQL = "SELECT log_group, log_stream, event_time, message, received_at FROM audit_events"
@@ -96,3 +109,8 @@ def alarm_state_changes(spark: SparkSession, root: str) -> DataFrame:
     """Hours where the alarm state changes, empty hours counting 0."""
     hourly = mon.hourly_removals(mon.removal_metric(read_audit_events(spark, root)))
     return mon.alarm_state_changes(hourly)
+
+
+def rolling_removal_alarm(spark: SparkSession, root: str) -> DataFrame:
+    """Removals in the hour up to each removal event, with the alarm state."""
+    return mon.rolling_removals(mon.removal_metric(read_audit_events(spark, root)))
