@@ -21,6 +21,8 @@ from tidyledger.session import new_work_path
 
 # Components in one block of queries, 16 MB as integers; a longer vector is a block of its own.
 BLOCK_VALUES = 1 << 21
+# Queries scored at a time; their scores for one batch of candidates should fit in the processor's cache.
+AT_ONCE = 32
 # Less than any score.
 ABSENT = np.iinfo(np.int64).min + 1
 
@@ -90,8 +92,8 @@ def _best_of_task(shared, k: int):
                 continue
             batch = batch.sort_by("id")
             ids, postings = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
-            for start in range(0, queries.num_rows, 128):
-                part = wanted[:, start : start + 128]
+            for start in range(0, queries.num_rows, AT_ONCE):
+                part = wanted[:, start : start + AT_ONCE]
                 scores = np.zeros((part.shape[1], len(ids)), np.int64)
                 for weights, list_ in zip(part, postings):
                     having = np.flatnonzero(weights)
