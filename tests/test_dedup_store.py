@@ -7,7 +7,7 @@ import datetime as dt
 
 from tidyledger.operators.dedup import deduplicate
 from tidyledger.schemas import TXN_SCHEMA
-from tidyledger.sources.dedup_store import DedupStore, merge_batches
+from tidyledger.sources.dedup_store import DedupStore, merge_batches, merged_rows
 
 T0 = dt.datetime(2026, 3, 1, 10)
 
@@ -127,3 +127,11 @@ def test_history_lists_each_commit(spark, scratch):
     rows = sorted(store.history().collect(), key=lambda r: r["commit"])
     assert [(r["commit"], r["n_batches"], r["first_batch"], r["last_batch"]) for r in rows] == [(0, 3, 1, 3), (1, 1, 4, 4)]
     assert all(r["days_rewritten"] >= 1 for r in rows)
+
+
+def test_merging_does_not_sort_whole_rows(spark):
+    txn = spark.createDataFrame(ROWS, TXN_SCHEMA)
+    merged = merged_rows(txn.limit(5), txn)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert as_set(merged) == as_set(deduplicate(txn.limit(5).union(txn)))

@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidyledger.functions.time import MICROS_PER_DAY
-from tidyledger.operators.dedup import BUSINESS_KEY, ID_COLUMN, deduplicate
+from tidyledger.operators.dedup import BUSINESS_KEY, ID_COLUMN, keep_survivors, survivor_ids
 from tidyledger.schemas import TXN_SCHEMA
 
 BATCH_COLUMN = "batch_id"
@@ -69,6 +69,17 @@ def day_index(ts_col: str = "ts"):
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
+def merged_rows(stored: DataFrame | None, rows: DataFrame, keys=BUSINESS_KEY, id_col: str = ID_COLUMN) -> DataFrame:
+    """``rows`` and the ``stored`` ones, deduplicated as ``deduplicate`` does.
+
+    Each key has one greatest id, so that side of the join is evenly spread and can be
+    hashed.  Sorting both sides would spill whole rows to disk in every commit.
+    """
+    everything = rows if stored is None else stored.unionByName(rows)
+    best = survivor_ids(everything, keys, id_col).hint("shuffle_hash")
+    return keep_survivors(everything, best, keys, id_col)
+
+
 class DedupStore:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType = TXN_SCHEMA):
         self.spark = spark
@@ -165,10 +176,7 @@ class DedupStore:
         rows = batch_rows.select(*self.schema.fieldNames()).withColumn("day", day_index())
         touched = [r["day"] for r in rows.select("day").distinct().collect()]
         stored = self._read_days(state, touched)
-        merged_input = rows.drop("day")
-        if stored is not None:
-            merged_input = stored.unionByName(merged_input)
-        merged = deduplicate(merged_input, keys, id_col).withColumn("day", day_index())
+        merged = merged_rows(stored, rows.drop("day"), keys, id_col).withColumn("day", day_index())
 
         commit = state.last_commit + 1
         version = f"{commit:08d}-{uuid.uuid4().hex[:12]}"
