@@ -44,6 +44,19 @@ def test_range_partition_orders_amount_ranges(spark):
     assert laid.count() == txn.count()
 
 
+def test_large_amount_ranges_are_read_by_several_tasks(spark):
+    txn = read_txn(spark, table_root("sf0.01"))
+    rows = txn.count()
+    laid = range_partition(txn, 3, rows=rows, rows_per_task=rows // 10)
+    assert laid.rdd.getNumPartitions() == 12
+    task = F.spark_partition_id()
+    tasks = laid.groupBy(task.alias("p")).count().collect()
+    assert max(r["count"] for r in tasks) < rows / 6
+    ranges = laid.where("amount is not null").groupBy(F.floor(task / 4).alias("range")).agg(F.min("amount"), F.max("amount"))
+    bounds = [tuple(r) for r in ranges.orderBy("range").collect()]
+    assert len(bounds) == 3 and all(left[2] <= right[1] for left, right in zip(bounds, bounds[1:]))
+
+
 def test_broadcast_join_replicates_users_and_keeps_transactions_in_place(spark):
     root = table_root("sf0.01")
     joined = enrich_with_users(read_txn(spark, root), read_users(spark, root), strategy="broadcast")
