@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.test_edges import t, txn_rows
 from tidyledger.operators.fate import transaction_fate
 from tidyledger.operators.outliers import iqr_fences
-from tidyledger.operators.trends import active_users
+from tidyledger.operators.trends import active_days, active_users, days_apart
 from tidyledger.schemas import TXN_SCHEMA, USERS_SCHEMA
 from tidyledger.sources.batch_summaries import add_batches, quartile_history, stored_summaries
 
@@ -37,6 +37,16 @@ def test_active_users_count_trailing_days(spark):
     assert active_users(txn_rows(spark, []), users).collect() == []
 
 
+def test_active_days_take_one_row_per_user_and_period(spark):
+    days = [-65, -64, -1, 0, 63, 64, 200]  # since 1970
+    rows = [(f"T{d}", "U1", 1.0, dt.datetime(1970, 1, 1, 12) + dt.timedelta(days=d)) for d in days * 2]
+    active = active_days(txn_rows(spark, rows))
+    assert sorted(r["period"] for r in active.collect()) == [-2, -1, 0, 1, 3]
+    gaps = [b - a for a, b in zip(days, days[1:])]
+    expected = [(dt.date(1970, 1, 1) + dt.timedelta(days=d), *gap) for d, *gap in zip(days, [None, *gaps], [*gaps, None])]
+    assert sorted(map(tuple, days_apart(active).collect())) == expected
+
+
 def test_quartiles_come_from_summaries_of_batches_read_once(spark, scratch):
     rng = random.Random(8)
     amounts = {b: [round(rng.lognormvariate(3, 1), 2) for _ in range(rng.choice([5, 60, 9000]))] for b in range(1, 9)}

@@ -11,6 +11,28 @@ from tidyledger.operators.statistics import not_nan
 WEEK, MONTH = 7, 30
 
 
+def active_days(txn: DataFrame) -> DataFrame:
+    """The UTC days on which each user has a transaction: a row per user and period of 64 days.
+
+    ``days`` holds one bit per day, so a task groups and sorts a row per period instead of
+    one per day.
+    """
+    rows = txn.where("ts is not null").select("user_id", F.unix_date(utc_date("ts")).alias("day"))
+    rows = rows.select("user_id", F.shiftright("day", 6).alias("period"), F.expr("shiftleft(1L, day & 63)").alias("day"))
+    return rows.groupBy("user_id", "period").agg(F.bit_or("day").alias("days"))
+
+
+def days_apart(active: DataFrame) -> DataFrame:
+    """Each ``day`` of the users' ``active_days``, with the days ``since`` the user's last one and ``until`` the next."""
+    is_set = "filter(sequence(0, 63), i -> shiftright(days, i) & 1 = 1)"
+    periods = active.select("user_id", "period", F.expr(f"transform({is_set}, i -> period * 64 + i)").alias("days"))
+    own = Window.partitionBy("user_id").orderBy("period")
+    before, after = F.lag(F.element_at("days", -1)).over(own), F.lead(F.element_at("days", 1)).over(own)
+    periods = periods.select("days", F.concat(F.array(before), "days", F.array(after)).alias("around"))
+    gaps = "transform(days, (d, i) -> struct(date_from_unix_date(d) AS day, d - around[i] AS since, around[i + 2] - d AS until))"
+    return periods.select(F.inline(F.expr(gaps)))
+
+
 def active_users(txn: DataFrame, users: DataFrame) -> DataFrame:
     """Known users with a transaction on each day, in the 7 and the 30 days that end with it, and new ones.
 
@@ -21,12 +43,8 @@ def active_users(txn: DataFrame, users: DataFrame) -> DataFrame:
     once and not copied for every day they count towards.  The running sum that follows
     has one row per day.
     """
-    days = txn.where("ts is not null").select("user_id", utc_date("ts").alias("day")).distinct()
-    days = days.join(users.select("user_id").distinct(), "user_id", "left_semi")
-    own = Window.partitionBy("user_id").orderBy("day")
-    since = F.date_diff("day", F.lag("day").over(own))
-    until = F.date_diff(F.lead("day").over(own), F.col("day"))
-    days = days.select("day", since.alias("since"), until.alias("until"))
+    # An inner join with distinct users: a semi join would be moved before the grouping and sort every transaction.
+    days = days_apart(active_days(txn).join(users.select("user_id").distinct(), "user_id"))
 
     def change(after: int, **counts: Column) -> Column:
         names = ("users_1d", "users_7d", "users_30d", "new_users")
