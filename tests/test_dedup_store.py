@@ -7,7 +7,7 @@ import datetime as dt
 
 from tidyledger.operators.dedup import deduplicate
 from tidyledger.schemas import TXN_SCHEMA
-from tidyledger.sources.dedup_store import DedupStore, merge_batches, merged_rows
+from tidyledger.sources.dedup_store import DedupStore, commit_groups, merge_batches, merged_rows
 
 T0 = dt.datetime(2026, 3, 1, 10)
 
@@ -135,3 +135,21 @@ def test_merging_does_not_sort_whole_rows(spark):
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert as_set(merged) == as_set(deduplicate(txn.limit(5).union(txn)))
+
+
+def test_a_long_backlog_rewrites_the_store_a_few_times():
+    for n in (100, 785, 10_000, 500_000):
+        pending = list(range(n))
+        groups = commit_groups(pending, 0)
+        assert [b for group in groups for b in group] == pending
+        # Each commit may rewrite everything stored by then.
+        assert sum(group[-1] + 1 for group in groups) <= 4 * n
+    assert [len(group) for group in commit_groups(list(range(785)), 0)] == [168, 168, 168, 168, 113]
+    assert [len(group) for group in commit_groups(list(range(2000)), 0, 900)] == [900, 900, 200]
+
+
+def test_batches_that_arrive_between_applied_ones_are_merged_once(spark, scratch):
+    txn = spark.createDataFrame(ROWS, TXN_SCHEMA)
+    merge_batches(spark, txn.where("batch_id in (2, 3)"), f"{scratch}/store")
+    store = merge_batches(spark, txn, f"{scratch}/store")
+    assert as_set(store.read()) == as_set(deduplicate(txn))

@@ -76,7 +76,7 @@ def main(argv=None) -> None:
     merge = jobs.add_parser("merge", help="merge load batches into the deduplicated store")
     merge.add_argument("--txn", required=True, help="transactions (Parquet) holding the load batches")
     merge.add_argument("--store", required=True, help="root folder of the store")
-    merge.add_argument("--batches-per-commit", type=int, default=168)
+    merge.add_argument("--batches-per-commit", type=int)
 
     load = jobs.add_parser("load", help="parse landed lines into typed rows and a quarantine")
     load.add_argument("--lines", required=True, help="landed lines (Parquet)")

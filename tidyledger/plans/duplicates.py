@@ -244,8 +244,8 @@ def repeated_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_merge_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every load batch into a fresh deduplicated store, a week of hourly batches
-    per commit, and return the stored rows (equal to deduplicating all transactions)."""
+    """Merge every load batch into a fresh deduplicated store, at least a week of hourly
+    batches per commit, and return the stored rows (equal to deduplicating all transactions)."""
     store_root = f"{new_work_path(spark, 'dedup_merge_batches')}/store"
     return merge_batches(spark, read_txn(spark, root), store_root).read()
 

@@ -27,7 +27,8 @@ and a stream never merges a recorded micro-batch twice.  Rows without a load bat
 a batch of their own.
 
 Copy-on-write has a cost: a late row rewrites its whole day.  Merging many load
-batches per commit (``batches_per_commit``) amortises that rewrite.  A merge writes
+batches per commit amortises that rewrite, so commits of a long backlog grow with the
+store (``commit_groups``).  A merge writes
 one day's rows from few tasks, so the number of files follows the size of the data.
 """
 
@@ -45,6 +46,7 @@ from tidyledger.operators.dedup import BUSINESS_KEY, ID_COLUMN, keep_survivors,
 from tidyledger.schemas import TXN_SCHEMA
 
 BATCH_COLUMN = "batch_id"
+WEEK = 7 * 24  # hourly load batches
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -190,17 +192,35 @@ class DedupStore:
         return commit
 
 
+def commit_groups(pending: list, stored: int, batches_per_commit: int | None = None) -> list[list]:
+    """``pending`` load batches in order, in one group per commit, for a store of ``stored`` batches.
+
+    Without ``batches_per_commit``, a commit takes a week of hourly batches.  Once five weeks
+    are stored it takes three times as many batches as the store holds: each commit may
+    rewrite the whole store, so equal steps would rewrite it more often the longer the backlog.
+    """
+    groups = []
+    start = 0
+    while start < len(pending):
+        held = stored + start
+        size = batches_per_commit or (3 * held if held >= 5 * WEEK else WEEK)
+        groups.append(pending[start : start + size])
+        start += size
+    return groups
+
+
 def merge_batches(
     spark: SparkSession,
     txn: DataFrame,
     store_root: str,
     *,
-    batches_per_commit: int = 168,
+    batches_per_commit: int | None = None,
     max_commits: int | None = None,
     batch_col: str = BATCH_COLUMN,
 ) -> DedupStore:
     """Merge every load batch of ``txn`` not yet applied into the store at ``store_root``,
-    in ascending batch order, ``batches_per_commit`` consecutive batches per commit.
+    in ascending batch order, ``batches_per_commit`` consecutive batches per commit (see
+    ``commit_groups`` for the number without it).
 
     Stops after ``max_commits`` commits when given; a later call resumes at the first
     batch not applied.
@@ -211,12 +231,12 @@ def merge_batches(
     found = [r[0] for r in txn.select(batch_col).distinct().collect()]
     all_batches = sorted(found, key=lambda b: (b is not None, b))
     pending = [b for b in all_batches if b not in applied]
-    commits = 0
-    for start in range(0, len(pending), batches_per_commit):
-        if max_commits is not None and commits >= max_commits:
-            break
-        group = pending[start : start + batches_per_commit]
-        named = F.col(batch_col).isin([b for b in group if b is not None])
+    for group in commit_groups(pending, len(applied), batches_per_commit)[:max_commits]:
+        ids = [b for b in group if b is not None]
+        named = F.lit(False)
+        if ids:
+            # A range, as a long backlog has too many ids to list; what it spans beyond the group is applied.
+            others = [b for b in applied if b is not None and ids[0] < b < ids[-1]]
+            named = F.col(batch_col).between(ids[0], ids[-1]) & ~F.col(batch_col).isin(others)
         store.merge(txn.where(F.col(batch_col).isNull() | named if None in group else named), group)
-        commits += 1
     return store
