@@ -6,16 +6,18 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidyledger.llm import work
 from tidyledger.llm.decontamination import Search, find_leaks, nearest
 from tidyledger.llm.language import fit, identify
-from tidyledger.llm.near_duplicates import near_duplicates
+from tidyledger.llm.near_duplicates import _links_within, _signatures, near_duplicates
 from tidyledger.llm.personal_data import masked, personal_data_report
 from tidyledger.llm.repeated_passages import remove_repeated
 from tidyledger.llm.sharding import balanced_shards, propagate
@@ -70,6 +72,19 @@ def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(table(spark, [])).collect() == []
 
 
+def test_near_duplicates_hold_little_memory_in_a_task():
+    # Made-up texts of 3 MB in all, in one batch as Spark sends it and in one cluster of candidates.
+    texts = [" ".join(f"w{(i * 7 + j) % 9973}" for j in range(100)) for i in range(6000)]
+    batch = pa.record_batch({"id": pa.array(range(len(texts))), "text": pa.array(texts)})
+    tile = pa.table({"text": texts, "node": pa.array([b""] * len(texts))})
+    for step in (lambda: [None for _ in _signatures(5)([batch])], lambda: _links_within(5, 80)(tile)):
+        tracemalloc.start()
+        step()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 60 << 20
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in work.components(spark.createDataFrame(edges, "a long, b long")).collect()}
