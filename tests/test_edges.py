@@ -258,7 +258,8 @@ def test_clean_rows_and_counts_with_a_repeated_user(spark, intended):
         assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, dedup.deduplicate(pre.frame).collect()))
 
 
-def test_duplicate_rank_of_a_key_spread_over_partitions(spark):
+@pytest.mark.parametrize("spread_above", [10_000, 100])
+def test_duplicate_rank_of_a_key_spread_over_partitions(spark, spread_above):
     rng = random.Random(7)
     # One key holds most rows with many ids, repeated ids and a NULL id; a NULL key and
     # small keys fill the rest.
@@ -267,10 +268,20 @@ def test_duplicate_rank_of_a_key_spread_over_partitions(spark):
     rows += [(f"N{rng.randint(0, 50)}", None, None, None) for _ in range(300)]
     rows += [(f"S{i % 7}", f"U{i % 13}", float(i % 5), t(i % 3)) for i in range(200)]
     df = txn_rows(spark, rows)
-    got = sorted((r["transaction_id"] or "", r["user_id"] or "", r["dupe_rank"]) for r in dedup.duplicate_rank(df, partitions=6).collect())
+    ranked = dedup.duplicate_rank(df, partitions=6, spread_above=spread_above)
+    got = sorted((r["transaction_id"] or "", r["user_id"] or "", r["dupe_rank"]) for r in ranked.collect())
     expected = []
     for tid, user, amount, ts in rows:
         group = [r for r in rows if (r[1], r[2], r[3]) == (user, amount, ts)]
         greater = sum(1 for g in group if g[0] is not None and (tid is None or g[0] > tid))
         expected.append((tid or "", user or "", 1 + greater))
     assert got == sorted(expected)
+
+
+@pytest.mark.parametrize("spread_above", [10_000, 5])
+def test_duplicate_rank_takes_equal_amounts_as_one_key(spark, spread_above):
+    # 0.0 equals -0.0 and NaN equals NaN, whether or not the key is spread over tasks.
+    rows = [(f"Z{i}", "U1", -0.0 if i % 2 else 0.0, t(1)) for i in range(8)]
+    rows += [(f"N{i}", "U1", float("nan"), t(1)) for i in range(8)]
+    ranked = dedup.duplicate_rank(txn_rows(spark, rows), partitions=2, spread_above=spread_above)
+    assert {r["transaction_id"]: r["dupe_rank"] for r in ranked.collect()} == {f"{c}{i}": 8 - i for c in "ZN" for i in range(8)}

@@ -11,6 +11,7 @@ import io
 from pyspark.sql import functions as F
 
 from tests.conftest import table_root
+from tidyledger.operators.dedup import duplicate_rank
 from tidyledger.operators.enrich import enrich_with_users
 from tidyledger.operators.layout import chronological_sort, range_partition
 from tidyledger.plans.preprocess import preprocess_variant
@@ -123,3 +124,12 @@ def test_cleaning_deduplicates_on_the_whole_key_before_the_user_join(spark):
     assert "hashpartitioning(user_id#" in plan
     keyed = [line for line in plan.splitlines() if "hashpartitioning(" in line and "ts#" in line]
     assert keyed, plan
+
+
+def test_ranking_duplicates_moves_each_row_once(spark):
+    txn = read_txn(spark, table_root("sf0.01"))
+    plan = plan_text(duplicate_rank(txn), mode="simple")
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    # A key with a large share of the rows is still split over tasks.
+    hot = txn.withColumn("user_id", F.lit("U1")).withColumn("amount", F.lit(1.0)).withColumn("ts", F.lit(None).cast("timestamp"))
+    assert "Join" in plan_text(duplicate_rank(hot), mode="simple")

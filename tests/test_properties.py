@@ -70,13 +70,14 @@ def test_deduplicate_keeps_the_greatest_ids(spark, data, partitions):
 
 
 @SETTINGS
-@given(data=rows, partitions=st.integers(1, 5))
-def test_ranks_and_single_survivors(spark, data, partitions):
+@given(data=rows, partitions=st.integers(1, 5), spread_above=st.sampled_from([0, 10_000]))
+def test_ranks_and_single_survivors(spark, data, partitions, spread_above):
     groups = {}
     for r in data:
         groups.setdefault(key_of(r), []).append(r)
     df = frame(spark, data, partitions)
-    ranked = sorted((r["transaction_id"] or "", r["dupe_rank"]) for r in dedup.duplicate_rank(df, partitions=3).collect())
+    ranks = dedup.duplicate_rank(df, partitions=3, spread_above=spread_above).collect()
+    ranked = sorted((r["transaction_id"] or "", r["dupe_rank"]) for r in ranks)
     expected = []
     for g in groups.values():
         for r in g:

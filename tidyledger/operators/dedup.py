duplicate_rank: rank most keys in a window, so rows are shuffled once

Symptom: duplicate_rank shuffled about ten times the size of its input: 674 MB written and 749 MB read for 0.07 GB.
Evidence: The plan had 9 exchanges and 2 joins; besides the rows themselves, counts per key and id moved six times, only to split keys that hold a large share of all rows.
Fix: One count of rows per hash bucket of keys finds the keys too large for one task. Only those are still ranked in runs over several tasks; all others are ranked in a window over the key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 866 -> 331 s, shuffle 6.93 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.94 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 4242 -> 1156 s, shuffle 42.68 -> 10.89 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 5.60 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 436 -> 168 MB; with hot keys, at 1 GB of input CPU 991 -> 408 s, shuffle 6.89 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.93 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -10,8 +10,9 @@ Scale and skew
 --------------
 One key may hold a large share of all rows (a burst of copies, or a mass of rows
 with NULL keys).  A window partitioned by the key would put such a group in one
-task, so the row-level operators here are built from aggregates that Spark
-combines map-side before any shuffle:
+task, so only the keys that fit one task are ranked by a window, and the other
+row-level operators are built from aggregates that Spark combines map-side before
+any shuffle:
 
 * the winning id of each key is ``max(id)`` grouped by key (partial aggregation
   shrinks a hot key to one row per map task), and
@@ -70,14 +71,35 @@ def duplicate_rank(
     id_col: str = ID_COLUMN,
     output: str = "dupe_rank",
     partitions: int | None = None,
+    spread_above: int = 10_000,
 ) -> DataFrame:
     """Add ``output``: 1 + the number of rows of the same key with a strictly greater id.
 
     Equal ids share a rank and the next rank skips (1, 1, 3); a NULL id ranks last.
 
-    A window over the key would rank a key's rows in one task, so a key holding a
-    large share of all rows would stall the job.  Instead the rank is a distributed
-    running count:
+    A window over the key moves each row once, but ranks all rows of a key in one task.
+    So the rows of each hash bucket of keys are counted first, and the keys of buckets
+    too large for one task are ranked by ``_rank_in_runs`` instead.  A bucket is too large
+    above ``spread_above`` rows and a quarter of the rows an average task gets.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(16 * n))
+    sizes = df.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+    share = F.sum("rows").over(Window.partitionBy(F.lit(0))) / F.lit(4 * n)
+    sizes = sizes.withColumn("limit", F.greatest(share, F.lit(spread_above)))
+    large = [r["bucket"] for r in sizes.where("rows > limit").select("bucket").collect()]
+
+    by_id = Window.partitionBy(*keys).orderBy(F.col(id_col).desc_nulls_last())
+    rank = F.rank().over(by_id).alias(output)
+    if not large:
+        return df.select("*", rank)
+    spread = _rank_in_runs(df.where(bucket.isin(large)), keys, id_col, output, n)
+    return df.where(~bucket.isin(large)).select("*", rank).union(spread)
+
+
+def _rank_in_runs(df: DataFrame, keys, id_col: str, output: str, n: int) -> DataFrame:
+    """``duplicate_rank`` for keys that hold a large share of all rows, as a distributed
+    running count that splits a key over up to ``n`` tasks:
 
     1. rows are counted per ``(key, id)`` (combined map-side, so repeated ids of a
        hot key shrink before any shuffle);
@@ -86,12 +108,11 @@ def duplicate_rank(
     3. inside each partition's run of a key, a running sum gives the rows with a
        greater id in that run;
     4. per key, the runs in lower partitions are added as an offset (a key spans at
-       most ``partitions`` runs, so this window is small);
+       most ``n`` runs, so this window is small);
     5. the rank is joined back to the rows on ``(key, id)``.
 
     Needs a checkpoint folder (``spark.checkpoint.dir``) for step 2's layout.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(*keys, id_col).agg(F.count(F.lit(1)).alias("__n"))
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(id_col).desc_nulls_last()]
     # The partition of each run is read twice below (running sums and offsets), so the
