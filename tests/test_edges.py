@@ -279,9 +279,11 @@ def test_duplicate_rank_of_a_key_spread_over_partitions(spark, spread_above):
 
 
 @pytest.mark.parametrize("spread_above", [10_000, 5])
-def test_duplicate_rank_takes_equal_amounts_as_one_key(spark, spread_above):
+def test_equal_amounts_are_one_key(spark, spread_above):
     # 0.0 equals -0.0 and NaN equals NaN, whether or not the key is spread over tasks.
     rows = [(f"Z{i}", "U1", -0.0 if i % 2 else 0.0, t(1)) for i in range(8)]
     rows += [(f"N{i}", "U1", float("nan"), t(1)) for i in range(8)]
-    ranked = dedup.duplicate_rank(txn_rows(spark, rows), partitions=2, spread_above=spread_above)
+    df = txn_rows(spark, rows)
+    assert {r["transaction_id"] for r in dedup.deduplicate(df, spread_above=spread_above).collect()} == {"Z7", "N7"}
+    ranked = dedup.duplicate_rank(df, partitions=2, spread_above=spread_above)
     assert {r["transaction_id"]: r["dupe_rank"] for r in ranked.collect()} == {f"{c}{i}": 8 - i for c in "ZN" for i in range(8)}

@@ -8,10 +8,11 @@ import contextlib
 import datetime as dt
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import table_root
-from tidyledger.operators.dedup import duplicate_rank
+from tidyledger.operators.dedup import deduplicate, duplicate_rank
 from tidyledger.operators.enrich import enrich_with_users
 from tidyledger.operators.layout import chronological_sort, range_partition
 from tidyledger.plans.preprocess import preprocess_variant
@@ -126,10 +127,11 @@ def test_cleaning_deduplicates_on_the_whole_key_before_the_user_join(spark):
     assert keyed, plan
 
 
-def test_ranking_duplicates_moves_each_row_once(spark):
+@pytest.mark.parametrize("operator", [deduplicate, duplicate_rank])
+def test_finding_duplicates_moves_each_row_once(spark, operator):
     txn = read_txn(spark, table_root("sf0.01"))
-    plan = plan_text(duplicate_rank(txn), mode="simple")
-    assert plan.count("Exchange") == 1 and "Join" not in plan
+    plan = plan_text(operator(txn), mode="simple")
+    assert plan.count("Exchange") == plan.count("FileScan") == 1 and "Join" not in plan
     # A key with a large share of the rows is still split over tasks.
     hot = txn.withColumn("user_id", F.lit("U1")).withColumn("amount", F.lit(1.0)).withColumn("ts", F.lit(None).cast("timestamp"))
-    assert "Join" in plan_text(duplicate_rank(hot), mode="simple")
+    assert "Join" in plan_text(operator(hot), mode="simple")

@@ -57,14 +57,14 @@ def expected_rows(rows_list):
 
 
 @SETTINGS
-@given(data=rows, partitions=st.integers(1, 5))
-def test_deduplicate_keeps_the_greatest_ids(spark, data, partitions):
+@given(data=rows, partitions=st.integers(1, 5), spread_above=st.sampled_from([0, 10_000]))
+def test_deduplicate_keeps_the_greatest_ids(spark, data, partitions, spread_above):
     groups = {}
     for r in data:
         groups.setdefault(key_of(r), []).append(r)
     kept = [r for g in groups.values() for r in g if r[0] == greatest(g)]
     df = frame(spark, data, partitions)
-    assert as_tuples(dedup.deduplicate(df)) == expected_rows(kept)
+    assert as_tuples(dedup.deduplicate(df, spread_above=spread_above)) == expected_rows(kept)
     counts = dedup.removal_counts(df).first()
     assert (counts["rows_kept"], counts["rows_removed"]) == (len(kept), len(data) - len(kept))
 
