@@ -153,3 +153,24 @@ def test_batches_that_arrive_between_applied_ones_are_merged_once(spark, scratch
     merge_batches(spark, txn.where("batch_id in (2, 3)"), f"{scratch}/store")
     store = merge_batches(spark, txn, f"{scratch}/store")
     assert as_set(store.read()) == as_set(deduplicate(txn))
+
+
+def test_the_state_of_a_store_is_read_once(spark, scratch):
+    rows = [*ROWS, row("X", "U9", 9.0, 5, None)]
+    txn = spark.createDataFrame(rows, TXN_SCHEMA)
+    store = merge_batches(spark, txn, f"{scratch}/store", batches_per_commit=3)
+    for number in (0, 1):
+        store.merge(txn.where("batch_id = 4"), [4], delivery=("stream", number))
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "state")
+    try:
+        state = store.state()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert state.last_commit == 3
+    assert state.applied_batches == {None, 1, 2, 3, 4}
+    assert state.deliveries == {"stream": 1}
+    # Four days, and the rows without a time.
+    assert {day is None for day in state.day_versions} == {True, False} and len(state.day_versions) == 5
+    # One grouping of the commit records: its shuffle and its result.
+    assert len(context.statusTracker().getJobIdsForGroup(scratch)) <= 2

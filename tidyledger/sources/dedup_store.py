@@ -111,21 +111,23 @@ class DedupStore:
         Both are bounded by the number of load batches and of days in the data,
         not by the number of rows.
         """
-        records = self._commit_records()
-        last = records.agg(F.max("commit")).first()[0]
-        batches = records.where(F.col("kind") == "batch").select("value").distinct().collect()
-        days = (
-            records.where(F.col("kind") == "day")
-            .groupBy("value")
-            .agg(F.max_by("version", "commit").alias("version"))
+        # One row per load batch, per day and per stream.
+        delivery = F.col("kind") == "delivery"
+        latest = (
+            self._commit_records()
+            .groupBy("kind", "stream", F.when(~delivery, F.col("value")).alias("value"))
+            .agg(
+                F.max("commit").alias("commit"),
+                F.max_by("version", "commit").alias("version"),
+                F.max(F.when(delivery, F.col("value"))).alias("last"),
+            )
             .collect()
         )
-        streams = records.where(F.col("kind") == "delivery").groupBy("stream").agg(F.max("value").alias("last")).collect()
         return StoreState(
-            -1 if last is None else int(last),
-            frozenset(r["value"] for r in batches),
-            {r["value"]: r["version"] for r in days},
-            {r["stream"]: r["last"] for r in streams},
+            max((int(r["commit"]) for r in latest), default=-1),
+            frozenset(r["value"] for r in latest if r["kind"] == "batch"),
+            {r["value"]: r["version"] for r in latest if r["kind"] == "day"},
+            {r["stream"]: r["last"] for r in latest if r["kind"] == "delivery"},
         )
 
     def history(self) -> DataFrame:
